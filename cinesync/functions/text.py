@@ -60,20 +60,30 @@ def term_of(token: str) -> str | None:
     return russian_stem(english)
 
 
-def _terms(tokens: pd.Series) -> pd.Series:
-    seen: dict[str, str | None] = {}
+def stem_of(token: str) -> str:
+    """The stems of a token: Porter, then the possessive, then the Russian stemmer."""
+    return russian_stem(strip_possessive(porter_stem(token)))
 
-    def lookup(token):
-        if token is None:
-            return None
-        if token not in seen:
-            seen[token] = term_of(token)
-        return seen[token]
 
-    return tokens.map(lookup)
+def _memoised(fn):
+    def apply(tokens: pd.Series) -> pd.Series:
+        seen: dict[str, str | None] = {}
 
+        def lookup(token):
+            if token is None:
+                return None
+            if token not in seen:
+                seen[token] = fn(token)
+            return seen[token]
 
-term_udf = F.pandas_udf(_terms, StringType())
+        return tokens.map(lookup)
+
+    return apply
+
+
+# Arrow-batched UDFs; each batch stems a repeated token only once.
+term_udf = F.pandas_udf(_memoised(term_of), StringType())
+stem_udf = F.pandas_udf(_memoised(stem_of), StringType())
 
 
 def tokens_of(text: Column) -> Column:

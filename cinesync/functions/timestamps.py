@@ -16,6 +16,14 @@ RATING_TEXT = r"^-?\d+(?:\.\d+)?$"
 FIRST_RUN_MARK = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def as_utc(value: dt.datetime | None) -> dt.datetime | None:
+    """A driver-side timestamp as an aware UTC datetime (naive values are local time,
+    as PySpark returns them)."""
+    if value is None:
+        return None
+    return value.astimezone(dt.timezone.utc)
+
+
 def utc(value: str | dt.datetime) -> Column:
     """A timestamp literal in UTC, whatever the session time zone."""
     if isinstance(value, dt.datetime):

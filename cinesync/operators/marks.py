@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesync.functions.timestamps import FIRST_RUN_MARK, from_epoch_seconds, to_epoch_seconds, utc
+from cinesync.functions.timestamps import FIRST_RUN_MARK, as_utc, from_epoch_seconds, to_epoch_seconds, utc
 from cinesync.schemas import FILM_MARK, GENRE_MARK, MARK_SOURCES, PERSON_MARK
 
 # Keys with a first-run default when no usable mark is saved.
@@ -52,9 +52,7 @@ def resolved_marks(marks: DataFrame) -> dict[str, dt.datetime | None]:
         value = rows.get(key)
         if value is None:
             value = DEFAULTS.get(key)
-        if value is not None and value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        out[key] = value
+        out[key] = as_utc(value)
     return out
 
 
