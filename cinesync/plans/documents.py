@@ -48,6 +48,18 @@ def full_document_build(spark: SparkSession, root: str, out: str | None = None,
     return written
 
 
+def film_documents_all(spark: SparkSession, root: str) -> DataFrame:
+    """Complete documents of every film, without writing them."""
+    return documents.build_documents(read_catalogue(spark, root))
+
+
+def film_documents_since(spark: SparkSession, root: str, mark: str) -> DataFrame:
+    """Documents of every film whose own row changed after ``mark``."""
+    cat = read_catalogue(spark, root)
+    changed = changes.changed_after(cat.film_work, mark)
+    return documents.shape_documents(documents.extract_rows(cat, changed, changed.select("id")))
+
+
 def film_feed(spark: SparkSession, root: str, mark: str = FILM_FEED_MARK) -> DataFrame:
     """Complete extract rows of films whose own row changed after ``mark``."""
     return changes.film_feed(read_catalogue(spark, root), mark)
