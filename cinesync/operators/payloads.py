@@ -43,6 +43,15 @@ def _entry_keys(body: Column, field: str) -> Column:
     return keys
 
 
+def _prefixed(field: str):
+    prefix = F.lit(f"unknown_field:{field}.")
+
+    def label(key: Column) -> Column:
+        return F.concat(prefix, key)
+
+    return label
+
+
 def schema_problems(payloads: DataFrame) -> DataFrame:
     """(doc_id, body, problem) for bodies that are not objects or carry unknown fields."""
     body = F.col("body")
@@ -51,8 +60,7 @@ def schema_problems(payloads: DataFrame) -> DataFrame:
     unknown = F.transform(F.array_except(F.json_object_keys(body), allowed),
                           lambda k: F.concat(F.lit("unknown_field:"), k))
     for field in PEOPLE_FIELDS:
-        nested = F.transform(F.array_except(_entry_keys(body, field), nested_allowed),
-                             lambda k, f=field: F.concat(F.lit(f"unknown_field:{f}."), k))
+        nested = F.transform(F.array_except(_entry_keys(body, field), nested_allowed), _prefixed(field))
         unknown = F.concat(unknown, nested)
     problems = F.when(~is_json_object(body), F.array(F.lit("malformed"))).otherwise(unknown)
     return payloads.select("doc_id", "body", F.explode(problems).alias("problem")).distinct()
