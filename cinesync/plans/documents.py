@@ -12,7 +12,7 @@ from cinesync.operators.marks import newest_stamp
 from cinesync.operators.ordering import bounded_batches, top_k
 from cinesync.plans.common import materialise, work_dir
 from cinesync.sources.catalogue import read_catalogue, read_table
-from cinesync.sources.tables import KeyedTable, MarkTable
+from cinesync.sources.tables import DEFAULT_BUCKETS, KeyedTable, MarkTable
 
 FILM_FEED_MARK = "2026-06-01 00:00:00"
 GENRE_FEED_MARK = "2026-01-01 00:00:00"
@@ -20,13 +20,13 @@ PERSON_FEED_MARK = "2026-09-01 00:00:00"
 BATCH_SIZE = 100
 
 
-def document_table(spark: SparkSession, folder: str, buckets: int = 64) -> KeyedTable:
+def document_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
     """The keyed document table stored in ``folder``/documents."""
     return KeyedTable(spark, f"{folder}/documents", schemas.DOCUMENT, "id", buckets)
 
 
 def full_document_build(spark: SparkSession, root: str, out: str | None = None,
-                        buckets: int = 64) -> DataFrame:
+                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Build every film's document, upsert them into the document table and save marks.
 
     The marks appended are the newest updated_at of films, genres and people, so a sync

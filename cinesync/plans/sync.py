@@ -21,7 +21,7 @@ from cinesync.operators.marks import resolved_marks
 from cinesync.plans.common import materialise, work_dir
 from cinesync.plans.documents import FILM_FEED_MARK, document_table
 from cinesync.sources.catalogue import Catalogue, read_catalogue, read_table, table_path
-from cinesync.sources.tables import KeyedTable, MarkTable, path_exists
+from cinesync.sources.tables import DEFAULT_BUCKETS, KeyedTable, MarkTable, path_exists
 
 FEEDS = {"film": schemas.FILM_MARK, "genre": schemas.GENRE_MARK, "person": schemas.PERSON_MARK}
 _SOURCE = {"film": "film_work", "genre": "genre", "person": "person"}
@@ -80,7 +80,7 @@ def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable
 
 
 def _sync_job(spark: SparkSession, root: str, out: str | None, feeds: tuple[str, ...], job: str,
-              buckets: int = 64) -> DataFrame:
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     folder = work_dir(spark, out, job)
     cat = read_catalogue(spark, root)
     marks = MarkTable(spark, f"{folder}/sync_marks", read_table(spark, root, "sync_marks"))

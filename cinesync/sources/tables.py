@@ -18,6 +18,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from cinesync import schemas
 
 BUCKET = "_bucket"
+# Buckets of a keyed table; fixed when the table is created. Size it so one bucket holds
+# about a gigabyte (thousands of buckets for a very large table).
+DEFAULT_BUCKETS = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,7 +43,7 @@ class KeyedTable:
     """A parquet table with one row per key, bucketed on ``pmod(xxhash64(key), buckets)``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str,
-                 buckets: int = 64):
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
         self._stored_schema = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
 
@@ -81,7 +84,8 @@ class KeyedTable:
         fresh = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .where(F.col(self.key).isNotNull()) \
             .withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/new")
+        # Cluster rows by bucket first: each bucket is then written by one task, as one file.
+        fresh.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/new")
         staged = self.spark.read.schema(self._stored_schema).parquet(f"{staging}/new")
         # At most `buckets` values, so this list is bounded whatever the data size.
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
@@ -90,7 +94,7 @@ class KeyedTable:
                 .where(F.col(BUCKET).isin(touched))
             kept = current.join(staged.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(staged)
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/merged")
+            merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/merged")
             (self.spark.read.schema(self._stored_schema).parquet(f"{staging}/merged")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.path))
