@@ -12,20 +12,24 @@ from __future__ import annotations
 # ---------------------------------------------------------------- English (Porter, 1980)
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in "aeiou":
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Per letter: is it a consonant? A 'y' is one at the start or after a vowel."""
+    flags: list[bool] = []
+    for i, ch in enumerate(word):
+        if ch in "aeiou":
+            flags.append(False)
+        elif ch == "y":
+            flags.append(i == 0 or not flags[i - 1])
+        else:
+            flags.append(True)
+    return flags
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]: the number of vowel-consonant sequences of ``stem``."""
     m, seen_vowel = 0, False
-    for i in range(len(stem)):
-        if not _is_consonant(stem, i):
+    for consonant in _consonants(stem):
+        if not consonant:
             seen_vowel = True
         elif seen_vowel:
             m, seen_vowel = m + 1, False
@@ -33,18 +37,19 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(stem: str) -> bool:
-    return len(stem) >= 2 and stem[-1] == stem[-2] and _is_consonant(stem, len(stem) - 1)
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _consonants(stem)[-1]
 
 
 def _cvc(stem: str) -> bool:
     """Ends consonant-vowel-consonant, the last consonant not w, x or y."""
-    n = len(stem)
-    return (n >= 3 and _is_consonant(stem, n - 3) and not _is_consonant(stem, n - 2)
-            and _is_consonant(stem, n - 1) and stem[-1] not in "wxy")
+    if len(stem) < 3:
+        return False
+    flags = _consonants(stem)
+    return flags[-3] and not flags[-2] and flags[-1] and stem[-1] not in "wxy"
 
 
 # Suffix rules of steps 2, 3 and 4, as published; within a step the longest match applies.

@@ -102,6 +102,14 @@ def is_stop_word(token: Column) -> Column:
     return token.isin(ENGLISH_STOP_WORDS) | token.isin(RUSSIAN_STOP_WORDS)
 
 
+def spread(df: DataFrame, column: str) -> DataFrame:
+    """Materialise a distinct table (a reliable checkpoint in the shared folder) and
+    hash-partition it over every core before a Python step. Stemming straight off the
+    aggregation that produced it measured about ten times slower."""
+    fixed = df.checkpoint()
+    return fixed.repartition(max(2, df.sparkSession.sparkContext.defaultParallelism * 2), column)
+
+
 def analyse_tokens(tokens: DataFrame, token_col: str = "token") -> DataFrame:
     """Apply the chain after tokenising: keep rows that survive, with their ``term``."""
     kept = tokens.where(~F.col(token_col).isin(ENGLISH_STOP_WORDS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesync.functions.text import analyse_tokens, is_stop_word, stem_udf, tokens_of
+from cinesync.functions.text import analyse_tokens, is_stop_word, spread, stem_udf, tokens_of
 
 TEXT_FIELDS = ("title", "description", "director", "actors_names", "writers_names", "actors.name",
                "writers.name")
@@ -42,13 +42,19 @@ def drop_stop_words(tokens: DataFrame) -> DataFrame:
 
 def stem_vocabulary(tokens: DataFrame) -> DataFrame:
     """(token, term) for each distinct non-stop token: each token is stemmed exactly once."""
-    vocabulary = drop_stop_words(tokens).select("token").distinct()
+    vocabulary = spread(drop_stop_words(tokens).select("token").distinct(), "token")
     return vocabulary.select("token", stem_udf(F.col("token")).alias("term"))
 
 
 def term_table(tokens: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., term, occurrences) from tokens: counts are pre-aggregated per token before
-    the stemmer runs, so the Python step sees each (key, token) pair once."""
+    """(keys..., term, occurrences) from tokens.
+
+    Counts are pre-aggregated per (key, token); only the distinct vocabulary goes through
+    the Python stemmer, and its terms are joined back. Adaptive execution turns that join
+    into a broadcast when the shuffled vocabulary proves small, and splits hot tokens
+    otherwise.
+    """
     counted = tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
-    analysed = analyse_tokens(counted)
+    vocabulary = analyse_tokens(spread(counted.select("token").distinct(), "token")).select("token", "term")
+    analysed = counted.join(vocabulary, "token")
     return analysed.groupBy(*keys, "term").agg(F.sum("n").cast("long").alias("occurrences"))
