@@ -225,6 +225,48 @@ FROM g FULL JOIN p ON g.film_work_id = p.film_work_id
 """
 
 
+_MARKS = """
+marks AS (
+  SELECT k.source_key,
+         CASE WHEN k.source_key = 'max_fw_upd_at'
+              THEN coalesce(s.high_water, TIMESTAMPTZ '2000-01-01 00:00:00+00') ELSE s.high_water END AS mark
+  FROM (SELECT source_key, max(run_id) AS run_id FROM sync_marks GROUP BY source_key) k
+  JOIN (SELECT DISTINCT source_key, run_id, high_water FROM sync_marks) s
+    ON s.source_key = k.source_key AND s.run_id = k.run_id
+)"""
+
+_SELECT_BY_FILM = """
+  SELECT id FROM film_work
+  WHERE updated_at > coalesce((SELECT mark FROM marks WHERE source_key = 'max_fw_upd_at'),
+                              TIMESTAMPTZ '2000-01-01 00:00:00+00')"""
+_SELECT_BY_GENRE = """
+  SELECT gfw.film_work_id AS id FROM genre_film_work gfw JOIN genre g ON g.id = gfw.genre_id
+  WHERE g.updated_at > (SELECT mark FROM marks WHERE source_key = 'max_g_upd_at')"""
+_SELECT_BY_PERSON = """
+  SELECT pfw.film_work_id AS id FROM person_film_work pfw JOIN person p ON p.id = pfw.person_id
+  WHERE p.updated_at > (SELECT mark FROM marks WHERE source_key = 'max_p_upd_at')"""
+
+
+def _synced_documents(*selections: str) -> str:
+    chosen = "\n  UNION\n".join(selections)
+    return f"""
+WITH {_CREDITS}, {_GENRE_LISTS}, {_ROLE_LISTS}, {_MARKS},
+selected AS ({chosen})
+SELECT {_DOCUMENT_COLUMNS}
+FROM film_work fw
+JOIN (SELECT DISTINCT * FROM selected) s ON s.id = fw.id
+LEFT JOIN genre_lists g ON g.film_work_id = fw.id
+LEFT JOIN role_lists r ON r.film_work_id = fw.id
+"""
+
+
+# Documents one sync writes, by the saved marks of the feeds it runs.
+FILM_CHANGE_SYNC_SQL = _synced_documents(_SELECT_BY_FILM)
+GENRE_CHANGE_SYNC_SQL = _synced_documents(_SELECT_BY_GENRE)
+PERSON_CHANGE_SYNC_SQL = _synced_documents(_SELECT_BY_PERSON)
+SYNC_CYCLE_SQL = _synced_documents(_SELECT_BY_FILM, _SELECT_BY_GENRE, _SELECT_BY_PERSON)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -248,4 +290,8 @@ def oracle_queries() -> dict[str, str]:
         "change_fanout": CHANGE_FANOUT_SQL,
         "sort_by_title": SORT_BY_TITLE_SQL,
         "latest_change_per_film": LATEST_CHANGE_PER_FILM_SQL,
+        "film_change_sync": FILM_CHANGE_SYNC_SQL,
+        "genre_change_sync": GENRE_CHANGE_SYNC_SQL,
+        "person_change_sync": PERSON_CHANGE_SYNC_SQL,
+        "sync_cycle": SYNC_CYCLE_SQL,
     }

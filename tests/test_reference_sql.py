@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from cinesync.plans import changes, documents
+from cinesync.plans import changes, documents, sync
 from cinesync.plans.sql import oracle_queries
 from tests.conftest import as_sorted
 
@@ -30,6 +30,10 @@ JOBS = {
     "change_fanout": changes.change_fanout,
     "sort_by_title": documents.sort_by_title,
     "latest_change_per_film": changes.latest_change_per_film,
+    "film_change_sync": sync.film_change_sync,
+    "genre_change_sync": sync.genre_change_sync,
+    "person_change_sync": sync.person_change_sync,
+    "sync_cycle": sync.sync_cycle,
 }
 
 TABLES = ["film_work", "genre", "person", "genre_film_work", "person_film_work", "sync_marks"]
