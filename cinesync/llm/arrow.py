@@ -6,6 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let an Arrow batch of this session hold at most ``rows`` rows, since whole texts are long.
+
+    The default of 10,000 rows takes hundreds of megabytes in each task. A smaller setting stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, rows)
 
 
 def utf8_lists(column: pa.Array) -> list[bytes]:

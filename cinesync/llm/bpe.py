@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cinesync.llm.arrow import slices, utf8_lists, windows_hash
+from cinesync.llm.arrow import short_batches, slices, utf8_lists, windows_hash
 
 CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 32 << 20
@@ -225,6 +225,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
     spark = docs.sparkSession
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(
         shared_chunks(docs, tokenizer_json, id_col, text_col, chunk_bytes, dictionary_bytes))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cinesync.llm.arrow import short_batches
 from cinesync.llm.word_index import WordIndex
 
 BENCHMARK_BYTES = 256 << 20
@@ -106,6 +107,7 @@ def benchmark_finder(benchmark: DataFrame, item_col: str = "item_id", text_col:
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > BENCHMARK_BYTES:
         raise ValueError(f"the benchmark holds {size} bytes of text; search it in parts of up to {BENCHMARK_BYTES}")
+    short_batches(benchmark.sparkSession)
     phrases = phrases_of([(r.item, r.text) for r in source.distinct().collect()], window)
     shared = benchmark.sparkSession.sparkContext.broadcast(phrases)
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesync.llm.arrow import short_batches
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)([^<>]*)>|<[!?][^<>]*>", re.DOTALL | re.IGNORECASE)
@@ -147,6 +149,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     Null, empty and wordless pages give an empty text. A column that already has the name of the
     result is replaced. Rows stay as they are, also repeated ones, and texts are never cut.
     """
+    short_batches(pages.sparkSession)
     shares = learn_shares(pages, html_col)
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
 

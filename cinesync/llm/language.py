@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cinesync.llm.arrow import windows_hash
+from cinesync.llm.arrow import short_batches, windows_hash
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 14
@@ -117,6 +117,7 @@ def language_predictor(docs: DataFrame, usable: Column, text_col: str = "text",
     ``und`` with score 0, not accepted. The sample that the driver learns from holds at most
     twice ``per_language`` texts for each of ``languages`` languages.
     """
+    short_batches(docs.sparkSession)
     model = train(training_rows(docs, usable, text_col, lang_col, per_language, languages))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cinesync.llm.arrow import short_batches
 from cinesync.llm.components import saved
 
 # Classes of bytes: other, upper-case letter, lower-case letter, digit, space, line break, full stop, comma, not ASCII.
@@ -113,6 +114,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     ones. The text model learns from at most ``sample_rows`` labelled documents; the site record
     covers all documents.
     """
+    short_batches(docs.sparkSession)
     weights = fit_evidence(docs, labels, id_col, text_col, label_col, sample_rows)
     own = evidence(weights, F.col(text_col))
     sites = site_posteriors(saved(docs.select(host.alias("host"), path.alias("path"), own.alias("evidence")), "quality"))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesync.llm.arrow import utf8_lists
+from cinesync.llm.arrow import short_batches, utf8_lists
 from cinesync.llm.components import connected_components, saved
 
 BITS = 64
@@ -39,6 +39,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             found = [fingerprint(text, shingle_words) for text in utf8_lists(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=[id_col, "fingerprint"])
 
+    short_batches(docs.sparkSession)
     source = docs.select(id_col, text_col)
     return source.mapInArrow(compute, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, fingerprint long")
 
