@@ -27,11 +27,13 @@ from cinesync.llm.arrow import short_batches, slices, utf8_lists, windows_hash
 
 CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 32 << 20
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
+CACHE_WORDS = 150_000
 BATCH_BYTES = 1 << 20
 # A space before a character that is no white space always starts a new word of a byte-level
 # vocabulary, so text can be cut there without changing a token.
 WORD_START = re.compile(rb" (?=[!-~\xc3-\xdf\xe4-\xf4])")
+WORD_EDGE = re.compile(b"(?=" + WORD_START.pattern + b")")
 MARGIN = 2
 
 
@@ -60,28 +62,50 @@ class ChunkEncoder:
         size = self.tokenizer.get_vocab_size()
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], dtype=np.int64)
         self.shared = {piece: self.chunk(piece, ids) for piece, ids in (shared or {}).items()}
+        self.words: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, Chunk] = {}
         self.joins: dict[bytes, bytes] = {}
         self.held = 0
 
-    def encode_plain(self, pieces: list[bytes]) -> Iterator[bytes]:
+    def encode_plain(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, encoded on its own, as little-endian unsigned 32-bit integers."""
-        for part in slices([len(p) for p in pieces], BATCH_BYTES):
-            for encoded in self.tokenizer.encode_batch_fast([p.decode() for p in pieces[part]], add_special_tokens=False):
-                yield np.array(encoded.ids, dtype="<u4").tobytes()
+        if len(self.words) > CACHE_WORDS:
+            self.words = {}
+        split = [WORD_EDGE.split(piece) for piece in pieces]
+        self.learn_words({word for words in split for word in words} - self.words.keys())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def learn_words(self, new: set[bytes]) -> None:
+        """Encode words that are not known yet, many in one go where each brings its own space."""
+        spaced = [word for word in new if word[:1] == b" "]
+        alone = [word for word in new if word[:1] != b" "]
+        for part in slices([len(word) for word in spaced], BATCH_BYTES // 8):
+            encoded = self.tokenizer.encode_batch_fast([b"".join(spaced[part]).decode()], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, dtype="<u4")
+            ends, borders = np.cumsum(self.token_bytes[ids]), np.cumsum([len(word) for word in spaced[part]])
+            at = np.searchsorted(ends, borders)
+            if not np.array_equal(ends[at], borders):
+                alone += spaced[part]
+                continue
+            packed, last = ids.tobytes(), (4 * at + 4).tolist()
+            self.words.update((word, packed[a:b]) for word, a, b in zip(spaced[part], [0, *last], last))
+        for part in slices([len(word) for word in alone], BATCH_BYTES // 8):
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in alone[part]], add_special_tokens=False)
+            self.words.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(alone[part], encoded))
 
     def chunk(self, piece: bytes, ids: bytes) -> Chunk:
         """Mark the words at both ends of an encoded chunk on which a join has to agree."""
-        starts = [m.start() for m in WORD_START.finditer(piece, 1)]
-        if len(starts) < 2 * MARGIN:
+        near = CHUNK_BYTES // 8
+        starts = [m.start() for m in WORD_START.finditer(piece, 1, near)]
+        ends = [m.start() for m in WORD_START.finditer(piece, max(near, len(piece) - near))]
+        if min(len(starts), len(ends)) < MARGIN:
             return Chunk(ids, None, None)
-        ends = np.cumsum(self.token_bytes[np.frombuffer(ids, dtype="<u4")])
-        inner, outer = starts[0], starts[MARGIN - 1]
-        late, last = starts[-MARGIN], starts[-1]
-        at = np.searchsorted(ends, [inner, outer, late, last])
-        if not np.array_equal(ends[at], [inner, outer, late, last]):
+        inner, outer, late, last = places = (starts[0], starts[MARGIN - 1], ends[-MARGIN], ends[-1])
+        borders = np.cumsum(self.token_bytes[np.frombuffer(ids, dtype="<u4")])
+        at = np.searchsorted(borders, places)
+        if not np.array_equal(borders[at], places):
             return Chunk(ids, None, None)
-        a, b, c, d = (int(x) + 1 for x in at)
+        a, b, c, d = (at + 1).tolist()
         return Chunk(ids, (outer, b, ids[4 * a : 4 * b]), (late, c, ids[4 * c : 4 * d]))
 
     def cut(self, text: bytes) -> list[bytes]:
@@ -141,7 +165,7 @@ class ChunkEncoder:
             first, second = self.known(left), self.known(right)
             window = self.joins[left[first.tail[0] :] + right[: second.head[0]]] if first.tail and second.head else b""
             if not window or not window.startswith(first.tail[2]) or not window.endswith(second.head[2]):
-                return next(self.encode_plain([b"".join(pieces)]))
+                return self.encode_plain([b"".join(pieces)])[0]
             out += (first.ids[start : 4 * first.tail[1]], window)
             start = 4 * second.head[1]
         return b"".join([*out, self.known(pieces[-1]).ids[start:]]) if pieces else b""
@@ -192,7 +216,7 @@ def shared_chunks(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: s
             encoder = encoder or ChunkEncoder(tokenizer_json, chunk_bytes=chunk_bytes)
             pieces = [p for p in batch.column(0).to_pylist() if decodes(p)]
             yield pa.RecordBatch.from_pydict({"piece": pa.array(pieces, pa.binary()),
-                                              "ids": pa.array(list(encoder.encode_plain(pieces)), pa.binary())})
+                                              "ids": pa.array(encoder.encode_plain(pieces), pa.binary())})
 
     return {bytes(r.piece): bytes(r.ids) for r in spans.distinct().mapInArrow(encode, "piece binary, ids binary").collect()}
 
@@ -243,18 +267,26 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     return source.mapInArrow(encode, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, ids binary")
 
 
+def token_table(tokenizer_json: str) -> np.ndarray:
+    """The bytes of every token. Byte-level vocabularies write each byte as one printable character."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = tokenizer.get_added_tokens_decoder()
+    return np.array([special[i].content.encode() if i in special else bytes(byte_of[c] for c in tokenizer.id_to_token(i) or "")
+                     for i in range(tokenizer.get_vocab_size())], dtype=object)
+
+
 def decode_ids(ids: Column, tokenizer_path: str) -> Column:
     """The text of packed ids, special tokens included; null gives an empty text."""
-    tokenizer_json = read_tokenizer(tokenizer_path)
+    table = token_table(read_tokenizer(tokenizer_path))
 
     @pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        for packed in batches:
-            yield pd.Series([tokenizer.decode(np.frombuffer(one or b"", dtype="<u4").tolist(), skip_special_tokens=False)
-                             for one in packed], dtype=object)
+    def decode(packed: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(table[np.frombuffer(one or b"", dtype="<u4")].tolist()).decode("utf-8", "replace")
+                          for one in packed], dtype=object)
 
     return decode(ids)
