@@ -26,9 +26,9 @@ from pyspark.sql.functions import pandas_udf
 from cinesync.llm.arrow import short_batches, slices, utf8_lists, windows_hash
 
 CHUNK_BYTES = 1024
-DICTIONARY_BYTES = 32 << 20
-CACHE_BYTES = 32 << 20
-CACHE_WORDS = 150_000
+DICTIONARY_BYTES = 16 << 20
+CACHE_BYTES = 16 << 20
+CACHE_WORDS = 100_000
 BATCH_BYTES = 1 << 20
 # A space before a character that is no white space always starts a new word of a byte-level
 # vocabulary, so text can be cut there without changing a token.
