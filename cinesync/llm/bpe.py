@@ -258,7 +258,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         for batch in batches:
             encoder = encoder or ChunkEncoder(tokenizer_json, shared.value, chunk_bytes)
             texts = utf8_lists(batch.column(1))
-            for part in slices([len(t) for t in texts], 4 * BATCH_BYTES):
+            for part in slices([len(t) for t in texts], BATCH_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.start : part.stop], pa.array(encoder.encode(texts[part]), pa.binary())],
                     names=[id_col, "ids"])
