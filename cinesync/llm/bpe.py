@@ -262,6 +262,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.start : part.stop], pa.array(encoder.encode(texts[part]), pa.binary())],
                     names=[id_col, "ids"])
+            pa.default_memory_pool().release_unused()  # else the worker keeps it for good
 
     source = docs.select(id_col, text_col)
     return source.mapInArrow(encode, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, ids binary")
