@@ -40,9 +40,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     ordered = log.withColumn("step", F.row_number().over(by_log)).withColumn(
         "message", F.greatest(F.lit(1), F.sum(1 - F.col("follows")).over(by_log.rowsBetween(Window.unboundedPreceding, 0))))
     starts = F.when(F.col("kind").isin("message", "edit", "regenerate"), F.col("step"))
-    return (ordered.withColumn("since", F.coalesce(F.max(starts).over(Window.partitionBy("conv_id", "message")), F.lit(0)))
+    by_message = Window.partitionBy("conv_id", "message")
+    return (ordered.withColumn("since", F.coalesce(F.max(starts).over(by_message), F.lit(0)))
+            .withColumn("role", F.first("role").over(by_message.orderBy("step")))
             .where(F.col("step") >= F.col("since")).groupBy("conv_id", "message").agg(
-                F.min_by("role", "step").alias("role"),
+                F.first("role").alias("role"),
                 F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("step", "text"))), lambda e: e["text"]), "").alias("text")))
 
 

@@ -100,8 +100,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     # Each dimension orders by its own value first and by the other one within equal values.
     rows = saved(base.select("id", "size", "crc", F.expr("size * 4294967296L + crc").alias("by_size"),
                              F.expr("crc * 2147483648L + size").alias("by_crc"), F.log2("size").alias("width_by_size"),
-                             (F.col("crc") / F.lit(2.0**28)).alias("width_by_crc"),
-                             (F.pmod(F.xxhash64("id", "size"), F.lit(1 << 30)) / float(1 << 30)).alias("lot")), "shards")
+                             (F.col("crc") / F.lit(2.0**28)).alias("width_by_crc")), "shards")
     n_rows, weight = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     count = shards or max(1, -(-weight // target_bytes))
     dimensions = ["by_size", "by_crc"]
@@ -110,6 +109,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     while n_rows and (open_nodes := {k: n for k, n in nodes.items() if n.shards > 1}):
         found = cuts(placed, open_nodes, dimensions, tolerance)
         moved = F.col("node")
+        lot = F.pmod(F.xxhash64("id", "size", F.lit(len(nodes))), F.lit(1 << 30)) / float(1 << 30)  # a new one for each level
         nodes = {k: n for k, n in nodes.items() if n.shards == 1}
         for k, node in open_nodes.items():
             half = node.shards // 2
@@ -117,13 +117,13 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
             if k in found:
                 dimension, last, share = found[k]
                 value = F.col(dimensions[dimension])
-                right = (value > last) | ((value == last) & (F.col("lot") >= share))
+                right = (value > last) | ((value == last) & (lot >= share))
                 moved = F.when((F.col("node") == k) & right, node.first + half).otherwise(moved)
         placed = placed.withColumn("node", moved)
     # Rows are numbered in runs of bounded length, each of which starts where the one before it ends.
     runs = -(-n_rows // ROWS_PER_RUN) or 1
     dealt = placed.select("id", "size", "crc", F.col("node").alias("shard"),
-                          F.pmod(F.xxhash64("id", "lot", F.lit(1)), F.lit(runs)).alias("run"))
+                          F.pmod(F.xxhash64("id", "crc", F.lit(-1)), F.lit(runs)).alias("run"))
     lengths = dealt.groupBy("shard", "run").count().selectExpr(
         "shard", "run", "sum(count) over (partition by shard order by run) - count as before")
     numbered = dealt.selectExpr("*", "row_number() over (partition by shard, run order by id, crc) - 1 as place")

@@ -123,10 +123,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     groups = saved(near_duplicates(docs.select(id_col, text_col), id_col, text_col, shingle_words, radius), "groups")
     own = F.col(f"`{id_col}`")
-    leaders = groups.where(own == F.col("component_id")).groupBy(own.alias("leader")).count()
-    kept = docs.join(leaders.select("leader"), own == F.col("leader"), "left_semi")
+    leaders = groups.where(own == F.col("component_id")).groupBy(id_col).agg(F.count("*").alias("rows"))
+    kept = docs.join(leaders.select(id_col), id_col, "left_semi").select(docs.columns)
     nameless = groups.where(own.isNull()).limit(1).count()
     if nameless:
         kept = kept.unionByName(docs.where(own.isNull()))
-    repeated = leaders.where("count > 1").limit(1).count()
+    repeated = leaders.where("rows > 1").limit(1).count()
     return kept.dropDuplicates([id_col, text_col]) if nameless or repeated else kept
