@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: 'YYYY-MM-DD HH:MM:SS', an optional '.' with 1 to 6 digits,
-# then an optional '+00' zone. Anything else, including empty text, is not a timestamp.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:\+00)?$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-RATING_TEXT = r"^-?\d+(?:\.\d+)?$"
+# then an optional '+00' zone. Anything else, including empty text, a line break at the end
+# or second 60, is not a timestamp.
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(?:\.(\d{1,6}))?(?:\+00)?\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+RATING_TEXT = r"^-?\d+(?:\.\d+)?\z"
 
 FIRST_RUN_MARK = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -19,26 +19,30 @@ def normalise(records: DataFrame) -> DataFrame:
     return records.withColumn("entity", F.lower("entity")).where(F.col("entity").isin(list(ENTITIES)))
 
 
-def touched_films(records: DataFrame, cat: Catalogue, small_side: bool = False) -> DataFrame:
-    """(film_id, change_id, updated_at): every existing film each record touches.
+def changed_entities(records: DataFrame) -> DataFrame:
+    """(entity, id, updated_at, changes): the newest stamp and the distinct changes of each changed row."""
+    distinct = normalise(records).dropDuplicates(["change_id"])
+    return distinct.groupBy("entity", "id").agg(F.max("updated_at").alias("updated_at"), F.count("*").alias("changes"))
 
-    A film record touches that film, a genre record every film linked to the genre and a
-    person record every film crediting the person under any role. With ``small_side``
-    the records are broadcast when a count bounds them, so a hot genre or person never
-    gathers its links in one task.
+
+def touched_films(changed: DataFrame, cat: Catalogue, small_side: bool = False) -> DataFrame:
+    """(film_id, entity, updated_at, changes): each existing film with every changed row that touches it.
+
+    A film touches itself, a genre every film linked to it, and a person every film that
+    credits them, once whatever the number of roles. ``changed`` holds one row per changed
+    entity, hence many changes of one person cost no more than one. With ``small_side`` these rows
+    are broadcast when a count bounds them, so a hot genre or person never gathers its
+    links in one task.
     """
-    recs = normalise(records).select("change_id", "entity", "id", "updated_at")
     if small_side:
-        recs = broadcast_if_small(recs)
-    own = recs.where(F.col("entity") == "film_work").select(F.col("id").alias("film_id"), "change_id", "updated_at")
-    by_genre = cat.genre_film_work.select("genre_id", F.col("film_work_id").alias("film_id")) \
-        .join(recs.where(F.col("entity") == "genre").withColumnRenamed("id", "genre_id"), "genre_id") \
-        .select("film_id", "change_id", "updated_at")
-    by_person = cat.person_film_work.select("person_id", F.col("film_work_id").alias("film_id")) \
-        .join(recs.where(F.col("entity") == "person").withColumnRenamed("id", "person_id"), "person_id") \
-        .select("film_id", "change_id", "updated_at")
-    films = cat.film_work.select(F.col("id").alias("film_id"))
-    return own.unionByName(by_genre).unionByName(by_person).join(films, "film_id", "left_semi")
+        changed = broadcast_if_small(changed)
+    own = changed.where(F.col("entity") == "film_work").withColumnRenamed("id", "film_id")
+    found = own.select("film_id", "entity", "updated_at", "changes")
+    for entity, links, key in (("genre", cat.genre_film_work, "genre_id"), ("person", cat.person_film_work, "person_id")):
+        rows = changed.where(F.col("entity") == entity).withColumnRenamed("id", key)
+        linked = links.join(rows, key).select(key, F.col("film_work_id").alias("film_id"), "entity", "updated_at", "changes")
+        found = found.unionByName(linked.distinct().drop(key))
+    return found.join(cat.film_work.select(F.col("id").alias("film_id")), "film_id", "left_semi")
 
 
 def late_changes(records: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructType, Time
 from cinesync.functions.timestamps import parse_date, parse_rating, parse_timestamp
 
 ORDER = ["_file", "_row"]
+# The dump row as it was, as JSON, so that a rejected row can be mended and migrated again.
+RAW = "_raw"
 
 # Columns a dump row must fill, by dump (the catalogue's NOT NULL rules).
 REQUIRED = {
@@ -60,11 +62,12 @@ def type_by_name(dump: DataFrame, target: StructType, required: list[str],
             reasons.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"bad_value:{field.name}")))
     kept = [F.col(c) for c in keep if c in present]
     reason_list = F.array_sort(F.array_compact(F.array(*reasons))) if reasons else F.array().cast("array<string>")
-    return dump.select(*typed, *kept, reason_list.alias("reasons"))
+    raw_row = F.to_json(F.struct(*[F.col(c) for c in dump.columns if c in names]), {"ignoreNullFields": "false"})
+    return dump.select(*typed, *kept, reason_list.alias("reasons"), raw_row.alias(RAW))
 
 
 def accepted(typed: DataFrame) -> DataFrame:
-    return typed.where(F.size("reasons") == 0)
+    return typed.where(F.size("reasons") == 0).drop(RAW)
 
 
 def foreign_key_reasons(credits: DataFrame, film_ids: DataFrame, person_ids: DataFrame) -> DataFrame:

@@ -29,11 +29,13 @@ def latest_per_doc(payloads: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    """The body parses as exactly one JSON object (repeated keys are tolerated)."""
-    keys = F.json_object_keys(body)
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    return (keys.isNotNull() & body.rlike(r"\}\s*$")
-            & (F.try_parse_json(body).isNotNull() | repeated))
+    """The whole body is exactly one JSON object (repeated keys are tolerated).
+
+    As the first element of an array with a known last one, it has to end where the array goes on.
+    """
+    last = "end of body"
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{last}"]')), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == last) & body.rlike(r"^\s*\{"), F.lit(False))
 
 
 def _entry_keys(body: Column, field: str) -> Column:

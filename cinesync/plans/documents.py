@@ -48,6 +48,22 @@ def full_document_build(spark: SparkSession, root: str, out: str | None = None,
     return written
 
 
+def document_lookup(spark: SparkSession, root: str, ids: list[str | None] | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Stored documents of the given film ids, read from their buckets only.
+
+    Without ``out`` naming a folder that holds a document table, the table is built first. The
+    default ids are the smallest and the largest film id and one that does not exist.
+    """
+    folder = work_dir(spark, out, "document_lookup")
+    table = document_table(spark, folder)
+    if not table.exists():
+        full_document_build(spark, root, folder)
+    if ids is None:
+        ids = [*read_table(spark, root, "film_work").agg(F.min("id"), F.max("id")).first(), "no-such-id"]
+    return table.lookup(ids)
+
+
 def film_documents_all(spark: SparkSession, root: str) -> DataFrame:
     """Complete documents of every film, without writing them."""
     return documents.build_documents(read_catalogue(spark, root))

@@ -100,7 +100,7 @@ def timestamp_cast(spark: SparkSession, root: str) -> DataFrame:
 
 def _quarantine(films: DataFrame, people: DataFrame, credits: DataFrame) -> DataFrame:
     parts = [df.where(F.size("reasons") > 0).select(F.lit(name).alias("table_name"),
-                                                    F.col("id").alias("row_id"), "reasons")
+                                                    F.col("id").alias("row_id"), "reasons", F.col(mig.RAW).alias("row"))
              for name, df in (("film_seed", films), ("person_seed", people), ("credit_seed", credits))]
     return union_all(parts)
 
@@ -109,7 +109,7 @@ def seed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every dump row that cannot be migrated, with all its reasons sorted."""
     cat = read_catalogue(spark, root)
     films, people, credits = _typed_all(spark, root, cat.film_work, cat.person)
-    return _quarantine(films, people, credits)
+    return _quarantine(films, people, credits).drop("row")
 
 
 # ---------------------------------------------------------------- insert-ignore
@@ -152,7 +152,7 @@ def migrate(spark: SparkSession, dumps_root: str, targets: Targets, folder: str)
     """Migrate films, then people, then credits into ``targets``; never truncates.
 
     Inserted rows are staged before anything is appended, so no step reads a target it
-    has already changed. Rejected rows go to ``folder``/quarantine with their reasons.
+    has already changed. Rejected rows go whole to ``folder``/quarantine with their reasons.
     Returns one row of counts per target table.
     """
     for table in (targets.film_work, targets.person, targets.person_film_work):

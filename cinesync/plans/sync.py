@@ -8,7 +8,9 @@ next run: the upsert replaces whole documents by id, so a replay changes nothing
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,10 @@ _SOURCE = {"film": "film_work", "genre": "genre", "person": "person"}
 
 
 def _window(df: DataFrame, old, upper) -> DataFrame:
-    """Rows with old < updated_at <= upper; no saved mark means every stamped row."""
-    rows = df.where(F.col("updated_at").isNotNull())
-    if old is not None:
-        rows = rows.where(F.col("updated_at") > utc(old))
-    if upper is not None:
-        rows = rows.where(F.col("updated_at") <= utc(upper))
-    return rows
+    """Rows with old < updated_at <= upper; a source without a saved mark has no changed rows."""
+    if old is None or upper is None:
+        return df.where(F.lit(False))
+    return df.where((F.col("updated_at") > utc(old)) & (F.col("updated_at") <= utc(upper)))
 
 
 def _uppers(cat: Catalogue) -> dict[str, object]:
@@ -61,7 +60,11 @@ def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
 def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable,
          feeds: tuple[str, ...] = ("film", "genre", "person")) -> DataFrame:
     """One cycle over ``feeds``: each film touched is rebuilt once from the full tables,
-    all documents go in one upsert, then every feed's new mark goes in one append."""
+    all documents go in one upsert, then every feed's new mark goes in one append.
+
+    Genres and people without a saved mark select nothing and stay without one, as
+    ``load_metrics`` and ``high_water`` report it; a service starts them (``start_marks``).
+    """
     saved = resolved_marks(marks.read())
     uppers = _uppers(cat)
     ids = None
@@ -73,7 +76,7 @@ def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable
     new_marks = []
     for feed in feeds:
         old, upper = saved[FEEDS[feed]], uppers[feed]
-        mark = upper if old is None else (max(old, upper) if upper is not None else old)
+        mark = max(old, upper) if old is not None and upper is not None else old
         new_marks.append((FEEDS[feed], mark))
     marks.append(spark.createDataFrame(new_marks, "source_key string, high_water timestamp"))
     return written
@@ -118,10 +121,23 @@ def ensure_catalogue(spark: SparkSession, root: str) -> list[str]:
     return created
 
 
+def start_marks(marks: MarkTable, start: dt.datetime) -> None:
+    """Save ``start`` for genres and people that have no mark yet."""
+    saved = resolved_marks(marks.read())
+    missing = [(key, start) for key in (schemas.GENRE_MARK, schemas.PERSON_MARK) if saved[key] is None]
+    if missing:
+        marks.append(marks.spark.createDataFrame(missing, "source_key string, high_water timestamp"))
+
+
 def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps_root: str | None = None,
-                     interval_seconds: float = 10.0, cycles: int | None = None) -> None:
+                     interval_seconds: float = 10.0, cycles: int | None = None, start: dt.datetime | None = None,
+                     after_cycle: Callable[[DataFrame], None] | None = None) -> None:
     """Run sync cycles as a service: prepare tables, seed an empty catalogue, then repeat
-    a cycle ``interval_seconds`` after the previous one ends, resuming from saved marks."""
+    a cycle ``interval_seconds`` after the previous one ends, resuming from saved marks.
+
+    On the first start, genre and person changes count from ``start``, by default now.
+    ``after_cycle`` gets the documents that a cycle wrote, once its marks are saved.
+    """
     from cinesync.plans.migration import bootstrap_if_empty_job
 
     ensure_catalogue(spark, catalogue_root)
@@ -130,9 +146,13 @@ def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps
     marks = MarkTable(spark, f"{state}/sync_marks")
     if dumps_root is not None:
         bootstrap_if_empty_job(spark, dumps_root, catalogue_root, marks)
+    start_marks(marks, start or dt.datetime.now(dt.timezone.utc))
     done = 0
     while cycles is None or done < cycles:
-        sync(spark, read_catalogue(spark, catalogue_root), docs, marks)
+        written = sync(spark, read_catalogue(spark, catalogue_root), docs, marks)
+        if after_cycle:
+            after_cycle(written)
+        docs.compact()
         done += 1
         if cycles is None or done < cycles:
             time.sleep(interval_seconds)
@@ -153,7 +173,8 @@ def upsert_documents(spark: SparkSession, root: str, mark: str = FILM_FEED_MARK,
     folder = work_dir(spark, out, "upsert_documents")
     cat = read_catalogue(spark, root)
     store = KeyedTable(spark, f"{folder}/store", STORE_SCHEMA, "doc_id")
-    store.upsert(payloads.latest_per_doc(read_table(spark, root, "doc_payloads")).select("doc_id", "body"))
+    if not store.exists():
+        store.upsert(payloads.latest_per_doc(read_table(spark, root, "doc_payloads")).select("doc_id", "body"))
     changed = cat.film_work.where(F.col("updated_at") > utc(mark)).select("id")
     fresh = documents.build_documents(cat, changed)
     written = store.upsert(fresh.select(F.col("id").alias("doc_id"), documents.document_json(fresh).alias("body")))

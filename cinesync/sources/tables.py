@@ -1,26 +1,32 @@
 """Keyed parquet tables with upsert, and the append-only high-water mark table.
 
-Plain parquet has no MERGE, so a keyed table is stored hash-partitioned on its key into a
-fixed number of buckets. An upsert rewrites only the buckets its rows hash to: it stages
-the new rows, merges them with the surviving rows of those buckets, stages the merge and
-then swaps the buckets in with a dynamic partition overwrite. Rerunning an upsert with the
-same rows gives the same table, so a failed run is repaired by running it again.
+A keyed table is a list of parts, each a folder of rows divided into buckets by the hash of
+their key. An upsert writes its rows as a new part and touches no older one; readers take
+the row of the latest part for each key. What belongs to the table is named by numbered
+manifests, and a write takes effect with the one small file that holds the next manifest.
+A job that dies before that leaves the table as it was, and rerunning an upsert with the
+same rows gives the same table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from cinesync import schemas
 
 BUCKET = "_bucket"
-# Buckets of a keyed table; fixed when the table is created. Size it so one bucket holds
-# about a gigabyte (thousands of buckets for a very large table).
-DEFAULT_BUCKETS = 16
+PART = "_part"
+# Buckets of a new keyed table; the table keeps the number it was created with. They only
+# serve lookups by key: how many tasks write a part follows from its size.
+DEFAULT_BUCKETS = 64
+# Parts that may gather before a writer merges them.
+MOST_PARTS = 12
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -31,75 +37,136 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+class Manifest(NamedTuple):
+    """One state of a keyed table: its version, its bucket count and its parts, oldest first."""
+
+    version: int
+    buckets: int
+    parts: list[str]
 
 
 class KeyedTable:
-    """A parquet table with one row per key, bucketed on ``pmod(xxhash64(key), buckets)``."""
+    """A parquet table with one row per key, in buckets of ``pmod(xxhash64(key), buckets)``.
+
+    ``buckets`` counts when the table is created; an existing table uses its own number.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str,
                  buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
         self._stored_schema = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
-
-    def bucket_of(self, key_col):
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+        self._own_parts: set[str] = set()
+
+    def _fs(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def manifest(self) -> Manifest | None:
+        """The newest state, or null before the table exists."""
+        fs, folder = self._fs(f"{self.path}/manifests")
+        if not fs.exists(folder):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        versions = [int(name.removesuffix(".json")) for name in names if name.removesuffix(".json").isdigit()]
+        if not versions:
+            return None
+        text = self.spark.read.text(f"{self.path}/manifests/{max(versions):012d}.json", wholetext=True).first()[0]
+        return Manifest(max(versions), **json.loads(text))
+
+    def _commit(self, before: Manifest | None, buckets: int, parts: list[str]) -> None:
+        """Make ``parts`` the table. The next manifest is written aside and renamed, which fails if it exists."""
+        version = before.version + 1 if before else 0
+        fs, target = self._fs(f"{self.path}/manifests/{version:012d}.json")
+        _, draft = self._fs(f"{self.path}/drafts/{uuid.uuid4().hex}")
+        fs.mkdirs(target.getParent())
+        stream = fs.create(draft, False)
+        stream.write(json.dumps({"buckets": buckets, "parts": parts}).encode())
+        stream.close()
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another writer changed {self.path}; run this write again")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self.manifest() is not None
 
     def create_if_absent(self) -> bool:
         """Create the empty table when it is missing; an existing table is never altered."""
         if self.exists():
             return False
-        empty = self.spark.createDataFrame([], self._stored_schema)
-        empty.write.mode("ignore").partitionBy(BUCKET).parquet(self.path)
+        self._commit(None, self.buckets, [])
         return True
 
-    def read(self, with_bucket: bool = False) -> DataFrame:
+    def _open(self) -> Manifest:
         self.create_if_absent()
-        df = self.spark.read.schema(self._stored_schema).parquet(self.path)
-        return df if with_bucket else df.drop(BUCKET)
+        return self.manifest()
+
+    def _rows(self, state: Manifest, wanted: Column | None = None) -> DataFrame:
+        """The latest row of each key; ``wanted`` narrows every part by bucket and key first."""
+        def part(number: int) -> DataFrame:
+            rows = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/parts/{state.parts[number]}")
+            return (rows if wanted is None else rows.where(wanted)).withColumn(PART, F.lit(number))
+
+        if not state.parts:
+            return self.spark.createDataFrame([], self.schema)
+        if len(state.parts) == 1:
+            return part(0).select(self.schema.names)
+        later = part(1)
+        for number in range(2, len(state.parts)):
+            later = later.unionByName(part(number))
+        newest = later.groupBy(self.key).agg(F.max(PART).alias(PART))
+        replaced = part(0).join(newest.select(self.key), self.key, "left_anti")
+        return replaced.select(self.schema.names).unionByName(
+            later.join(newest, [self.key, PART]).select(self.schema.names))
 
-    def lookup(self, key_value: str) -> DataFrame:
-        """Rows of one key; the bucket filter prunes every other partition."""
-        bucket = self.spark.range(1).select(self.bucket_of(F.lit(key_value))).first()[0]
-        df = self.read(with_bucket=True)
-        return df.where((F.col(BUCKET) == bucket) & (F.col(self.key) == key_value)).drop(BUCKET)
-
-    def upsert(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self._rows(self._open())
+
+    def lookup(self, keys: list[str | None]) -> DataFrame:
+        """The rows of the given keys; only the buckets that these keys belong to are read."""
+        known = sorted({key for key in keys if key is not None})
+        state = self._open()
+        if not known:
+            return self._rows(state).limit(0)
+        number = F.pmod(F.xxhash64("key"), F.lit(state.buckets)).cast("int")
+        buckets = {r[0] for r in self.spark.createDataFrame([(key,) for key in known], "key string").select(number).collect()}
+        return self._rows(state, F.col(BUCKET).isin(sorted(buckets)) & F.col(self.key).isin(known))
+
+    def _write_part(self, rows: DataFrame, buckets: int) -> tuple[str, DataFrame]:
+        """Write rows as a part. Rows of a bucket are put together, and large buckets are split."""
+        name = uuid.uuid4().hex
+        placed = rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int"))
+        placed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/parts/{name}")
+        self._own_parts.add(name)
+        return name, self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/parts/{name}").drop(BUCKET)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or wholly replace rows by key; rows with a null key are never written.
 
-        Returns the staged new rows, read back from storage, so callers can report
-        exactly what was written without recomputing it.
+        ``rows`` holds each key once. Returns them read back from storage, so callers can
+        report exactly what was written without computing it again.
         """
-        self.create_if_absent()
-        run = run_id or uuid.uuid4().hex
-        staging = f"{self.path}.staging/{run}"
-        fresh = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .where(F.col(self.key).isNotNull()) \
-            .withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        # Cluster rows by bucket first: each bucket is then written by one task, as one file.
-        fresh.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/new")
-        staged = self.spark.read.schema(self._stored_schema).parquet(f"{staging}/new")
-        # At most `buckets` values, so this list is bounded whatever the data size.
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-        if touched:
-            current = self.spark.read.schema(self._stored_schema).parquet(self.path) \
-                .where(F.col(BUCKET).isin(touched))
-            kept = current.join(staged.select(self.key), self.key, "left_anti")
-            merged = kept.unionByName(staged)
-            merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{staging}/merged")
-            (self.spark.read.schema(self._stored_schema).parquet(f"{staging}/merged")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path))
-            remove_own_path(self.spark, f"{staging}/merged")
-        return staged.drop(BUCKET)
+        state = self._open()
+        fresh = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).where(F.col(self.key).isNotNull())
+        name, written = self._write_part(fresh, state.buckets)
+        if not written.isEmpty():
+            self._commit(state, state.buckets, [*state.parts, name])
+        return written
+
+    def compact(self, most_parts: int = MOST_PARTS) -> bool:
+        """Merge all parts into one if there are more than ``most_parts``.
+
+        Parts that this object wrote and that the merge replaces are deleted, so DataFrames
+        read from the table before are no longer valid.
+        """
+        state = self._open()
+        if len(state.parts) <= most_parts:
+            return False
+        name, _ = self._write_part(self._rows(state), state.buckets)
+        self._commit(state, state.buckets, [name])
+        for part in self._own_parts.intersection(state.parts):
+            fs, folder = self._fs(f"{self.path}/parts/{part}")
+            fs.delete(folder, True)
+            self._own_parts.remove(part)
+        return True
 
 
 class MarkTable:

@@ -18,7 +18,7 @@ from cinesync import schemas
 from cinesync.operators import change_log, documents
 from cinesync.plans.common import work_dir
 from cinesync.plans.documents import document_table
-from cinesync.sources.catalogue import Catalogue, read_catalogue, table_path
+from cinesync.sources.catalogue import read_catalogue, table_path
 from cinesync.sources.tables import KeyedTable, path_exists
 
 TRIGGER_SECONDS = 10
@@ -94,7 +94,7 @@ AFFECTED = StructType([StructField("id", StringType()), StructField("latest_chan
                        StructField("changes", LongType()), StructField("last_batch", LongType())])
 
 
-def affected_films_job(spark: SparkSession, cat: Catalogue, log_path: str, folder: str,
+def affected_films_job(spark: SparkSession, root: str, log_path: str, folder: str,
                        watermark: str | None = None, trigger_seconds: float | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per film: newest touching change stamp and the number of distinct touching changes.
@@ -106,9 +106,10 @@ def affected_films_job(spark: SparkSession, cat: Catalogue, log_path: str, folde
     table.create_if_absent()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = change_log.touched_films(batch, cat, small_side=True)
+        changed = change_log.changed_entities(batch).persist()
+        touched = change_log.touched_films(changed, read_catalogue(spark, root), small_side=True)
         delta = touched.groupBy(F.col("film_id").alias("id")).agg(
-            F.max("updated_at").alias("new_latest"), F.countDistinct("change_id").alias("new_changes"))
+            F.max("updated_at").alias("new_latest"), F.sum("changes").alias("new_changes"))
         current = table.read().join(delta.select("id"), "id", "left_semi")
         both = delta.join(current, "id", "left")
         applied = F.coalesce(F.col("last_batch"), F.lit(-1)) >= F.lit(batch_id)
@@ -120,7 +121,9 @@ def affected_films_job(spark: SparkSession, cat: Catalogue, log_path: str, folde
             .cast("long").alias("changes"),
             F.when(applied, F.col("last_batch")).otherwise(F.lit(batch_id)).cast("long").alias("last_batch"),
         )
-        table.upsert(merged, run_id=f"batch-{batch_id}")
+        table.upsert(merged)
+        changed.unpersist()
+        table.compact()
 
     stream = distinct_changes(change_stream(spark, log_path, max_files_per_trigger), watermark)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/_checkpoint_affected")
@@ -128,17 +131,22 @@ def affected_films_job(spark: SparkSession, cat: Catalogue, log_path: str, folde
     return table.read().select("id", "latest_change", "changes")
 
 
-def continuous_sync_job(spark: SparkSession, cat: Catalogue, log_path: str, folder: str,
+def continuous_sync_job(spark: SparkSession, root: str, log_path: str, folder: str,
                         trigger_seconds: float | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep documents current: each batch rebuilds the documents of the films its records
-    touch from the full tables and upserts them by id (a replay writes the same rows)."""
+    touch and upserts them by id (a replay writes the same rows). The catalogue under ``root``
+    is read anew in every batch, so films added while the stream runs get their documents."""
     docs = document_table(spark, folder)
     docs.create_if_absent()
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        ids = change_log.touched_films(batch, cat, small_side=True).select(F.col("film_id").alias("id")).distinct()
-        docs.upsert(documents.build_documents(cat, ids), run_id=f"batch-{batch_id}")
+        cat = read_catalogue(spark, root)
+        changed = change_log.changed_entities(batch).persist()
+        ids = change_log.touched_films(changed, cat, small_side=True).select(F.col("film_id").alias("id")).distinct()
+        docs.upsert(documents.build_documents(cat, ids))
+        changed.unpersist()
+        docs.compact()
 
     stream = change_stream(spark, log_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(rebuild).option("checkpointLocation", f"{folder}/_checkpoint_sync")
@@ -161,13 +169,13 @@ def streaming_high_water(spark: SparkSession, root: str, out: str | None = None)
 
 def streaming_affected_films(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per film, the newest touching change and how many changes touched it."""
-    return affected_films_job(spark, read_catalogue(spark, root), table_path(root, "change_log"),
+    return affected_films_job(spark, root, table_path(root, "change_log"),
                               work_dir(spark, out, "streaming_affected_films"))
 
 
 def continuous_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Documents of every film the change stream touches, kept current by micro-batches."""
-    return continuous_sync_job(spark, read_catalogue(spark, root), table_path(root, "change_log"),
+    return continuous_sync_job(spark, root, table_path(root, "change_log"),
                                work_dir(spark, out, "continuous_sync"))
 
 
@@ -184,11 +192,9 @@ def approx_affected_films(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct films the change log forces to be rebuilt, per entity and overall."""
     from cinesync.sources.catalogue import read_table
 
-    cat = read_catalogue(spark, root)
-    log = change_log.normalise(read_table(spark, root, "change_log"))
-    touched = change_log.touched_films(log.select("change_id", "entity", "id", "updated_at"), cat) \
-        .join(log.select("change_id", "entity").distinct(), "change_id")
-    per_entity = touched.groupBy("entity").agg(F.approx_count_distinct("film_id", 0.01).alias("films_estimate"))
-    overall = touched.agg(F.approx_count_distinct("film_id", 0.01).alias("films_estimate")) \
-        .select(F.lit("all").alias("entity"), "films_estimate")
-    return per_entity.unionByName(overall).withColumn("films_estimate", F.col("films_estimate").cast("double"))
+    touched = change_log.touched_films(change_log.changed_entities(read_table(spark, root, "change_log")), read_catalogue(spark, root))
+    entities = [*change_log.ENTITIES, "all"]
+    counts = touched.agg(*[F.approx_count_distinct(
+        F.when(F.lit(e == "all") | (F.col("entity") == e), F.col("film_id")), 0.01).cast("double").alias(e) for e in entities])
+    return counts.select(F.explode(F.array(*[F.struct(F.lit(e).alias("entity"), F.col(e).alias("films_estimate"))
+                                             for e in entities])).alias("row")).select("row.*")

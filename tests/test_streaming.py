@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from cinesync import schemas
 from cinesync.operators import change_log
-from cinesync.sources.catalogue import read_catalogue, read_table
+from cinesync.sources.catalogue import Catalogue, read_catalogue, read_table
 from cinesync.streaming import changes as streaming
 from tests.conftest import as_sorted
 
+NOW = dt.datetime(2026, 12, 1)
+
 
 def _split_log(spark, sf001, folder, parts=3):
     """Write the change log as ``parts`` files in arrival order, returning their paths."""
@@ -39,14 +43,13 @@ def test_affected_films_resume_without_double_counting(spark, sf001, scratch):
     source = f"{scratch}/source"
     os.makedirs(source)
     _feed(spark, parts[:1], source)
-    streaming.affected_films_job(spark, cat, source, f"{scratch}/state")
+    streaming.affected_films_job(spark, sf001, source, f"{scratch}/state")
     _feed(spark, parts[1:], source)
-    resumed = streaming.affected_films_job(spark, cat, source, f"{scratch}/state").collect()
+    resumed = streaming.affected_films_job(spark, sf001, source, f"{scratch}/state").collect()
 
-    log = read_table(spark, sf001, "change_log").dropDuplicates(["change_id"])
-    touched = change_log.touched_films(log, cat)
+    touched = change_log.touched_films(change_log.changed_entities(read_table(spark, sf001, "change_log")), cat)
     expected = touched.groupBy(F.col("film_id").alias("id")).agg(
-        F.max("updated_at").alias("latest_change"), F.countDistinct("change_id").alias("changes")).collect()
+        F.max("updated_at").alias("latest_change"), F.sum("changes").alias("changes")).collect()
     assert as_sorted(resumed) == as_sorted(expected)
 
 
@@ -73,3 +76,30 @@ def test_late_change_audit_matches_brute_force(spark, sf001):
         if r["updated_at"] is not None and mark is not None and r["updated_at"] <= mark:
             expected.append({**r.asDict(), "mark_at_arrival": mark})
     assert as_sorted(got) == as_sorted(expected)
+
+
+def test_a_person_changed_often_under_two_roles_counts_each_change_once(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.CATALOGUE.items()}
+    films = spark.createDataFrame([("f1",), ("f2",)], "id string")
+    credits = spark.createDataFrame([("f1", "p", "actor"), ("f1", "p", "writer"), ("f2", "p", "actor"), ("gone", "p", "actor")],
+                                    "film_work_id string, person_id string, role string")
+    catalogue = Catalogue(**empty | {"film_work": films, "person_film_work": credits})
+    records = [(n, "Person", "p", None, NOW) for n in range(5)] + [(4, "person", "p", None, NOW), (9, "film_work", "f2", None, NOW)]
+    changed = change_log.changed_entities(spark.createDataFrame(records, schemas.CHANGE_LOG))
+    found = change_log.touched_films(changed, catalogue).select("film_id", "entity", "changes").collect()
+    assert sorted(map(tuple, found)) == [("f1", "person", 5), ("f2", "film_work", 1), ("f2", "person", 5)]
+
+
+def test_a_film_added_while_the_stream_runs_gets_its_document(spark, sf001, scratch):
+    for name in schemas.CATALOGUE:
+        read_table(spark, sf001, name).limit(50).write.parquet(f"{scratch}/catalogue/{name}.parquet")
+    added = read_table(spark, sf001, "film_work").limit(1).withColumn("id", F.lit("added-later"))
+    source = f"{scratch}/log"
+    first = spark.createDataFrame([(1, "film_work", "unknown", None, NOW)], schemas.CHANGE_LOG)
+    second = spark.createDataFrame([(2, "film_work", "added-later", None, NOW)], schemas.CHANGE_LOG)
+    first.coalesce(1).write.mode("append").parquet(source)
+    run = lambda: streaming.continuous_sync_job(spark, f"{scratch}/catalogue", source, f"{scratch}/state")
+    assert run().count() == 0
+    added.write.mode("append").parquet(f"{scratch}/catalogue/film_work.parquet")
+    second.coalesce(1).write.mode("append").parquet(source)
+    assert [r.id for r in run().collect()] == ["added-later"]
