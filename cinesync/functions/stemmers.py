@@ -80,7 +80,7 @@ def porter_stem(word: str) -> str:
         w = w[:-2]
     elif w.endswith("ss"):
         pass
-    elif w.endswith("s"):
+    elif w.endswith("s") and len(w) > 1:  # a lone "s" stays: no word may end up empty
         w = w[:-1]
     # Step 1b
     cleanup = False

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -45,9 +46,10 @@ def touched_films(changed: DataFrame, cat: Catalogue, small_side: bool = False)
     return found.join(cat.film_work.select(F.col("id").alias("film_id")), "film_id", "left_semi")
 
 
-def late_changes(records: DataFrame) -> DataFrame:
+def late_changes(records: DataFrame, start: dict[str, dt.datetime] | None = None) -> DataFrame:
     """Records a polling sync misses: their stamp is not after the mark already reached,
-    per entity, by records logged strictly earlier.
+    per entity, by records logged strictly earlier. ``start`` holds the marks that earlier
+    batches of the log have reached.
 
     The running mark is a prefix maximum computed without a single-partition window:
     stamps are first reduced to one row per (entity, logged_at), those rows are
@@ -65,8 +67,11 @@ def late_changes(records: DataFrame) -> DataFrame:
     range_top = ranged.groupBy("entity", "_range").agg(F.max("top").alias("_range_top"))
     carried = range_top.withColumn("_carried", F.max("_range_top").over(
         Window.partitionBy("entity").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
+    reached = F.lit(None).cast("timestamp")
+    for entity, mark in (start or {}).items():
+        reached = F.when(F.col("entity") == entity, F.lit(mark)).otherwise(reached)
     marks = local.join(F.broadcast(carried.select("entity", "_range", "_carried")), ["entity", "_range"]) \
-        .select("entity", "logged_at", F.greatest("_before", "_carried").alias("mark_at_arrival"))
+        .select("entity", "logged_at", F.greatest("_before", "_carried", reached).alias("mark_at_arrival"))
     joined = recs.join(marks, ["entity", "logged_at"])
     late = joined.where(F.col("updated_at").isNotNull() & F.col("mark_at_arrival").isNotNull()
                         & (F.col("updated_at") <= F.col("mark_at_arrival")))

@@ -177,13 +177,8 @@ def person_feed_literal(cat: Catalogue, mark) -> DataFrame:
     return out.select("id", "imdb_rating", "genres", "title", "description", "persons", "updated_at")
 
 
-def feed_film_ids(feed_rows: DataFrame) -> DataFrame:
-    """Distinct non-null film ids of a feed."""
-    return feed_rows.where(F.col("id").isNotNull()).select("id").distinct()
-
-
 __all__ = [
-    "affected_films", "changed_after", "changed_dimension", "feed_film_ids", "film_feed",
+    "affected_films", "changed_after", "changed_dimension", "film_feed",
     "films_by_changed_genre", "films_by_changed_person", "genre_change_links", "genre_feed",
     "genre_feed_literal", "latest_change_per_film", "person_change_links", "person_feed",
     "person_feed_literal", "restrict",

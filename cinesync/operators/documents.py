@@ -22,7 +22,6 @@ from cinesync.functions.documents import (
 from cinesync.sources.catalogue import Catalogue
 
 CREDIT_TYPE = "struct<person_id:string,person_name:string,person_role:string>"
-PERSON_REF_TYPE = "struct<id:string,name:string>"
 
 
 def restrict(df: DataFrame, film_ids: DataFrame | None, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ and requests meet on whole rating units, then the exact bounds are applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesync.functions.text import analyse_tokens, explode_tokens
@@ -23,9 +23,8 @@ def query_terms(requests: DataFrame) -> DataFrame:
 def text_match(terms: DataFrame, term_table: DataFrame) -> DataFrame:
     """(query_id, id, matched_terms): distinct request terms each film holds in any field."""
     wanted = broadcast_if_small(terms.select("query_id", "term").distinct())
-    held = term_table.select("id", "term").distinct()
-    return held.join(wanted, "term").groupBy("query_id", "id") \
-        .agg(F.count(F.lit(1)).alias("matched_terms"))
+    held = term_table.join(wanted, "term").select("query_id", "id", "term").distinct()
+    return held.groupBy("query_id", "id").agg(F.count(F.lit(1)).alias("matched_terms"))
 
 
 def _rating_bounds_hold(rating, low, high):
@@ -48,23 +47,22 @@ def field_filter(requests: DataFrame, docs: DataFrame) -> DataFrame:
     return by_genre.unionByName(by_rating).distinct()
 
 
+def _rating_unit(rating: Column) -> Column:
+    """The whole unit of a rating. Everything outside 0 to 100 falls into the first or last one."""
+    return F.least(F.greatest(F.floor(rating).cast("long"), F.lit(0)), F.lit(100))
+
+
 def _rating_range_join(asks: DataFrame, docs: DataFrame) -> DataFrame:
-    """Bucketed range join: each request is expanded to the whole rating units its bounds
-    cover (open ends stop at the films' own extremes), joined on the unit, then filtered."""
-    rated = docs.where(F.col("imdb_rating").isNotNull()) \
-        .select("id", "imdb_rating", F.floor("imdb_rating").cast("long").alias("unit"))
-    extremes = rated.agg(F.min("unit").alias("lo"), F.max("unit").alias("hi")).first()
-    if extremes["lo"] is None:
-        return asks.select("query_id", F.lit(None).cast("string").alias("id")).where(F.lit(False))
-    low = F.coalesce(F.floor("min_rating").cast("long"), F.lit(extremes["lo"]))
-    high = F.coalesce(F.floor("max_rating").cast("long"), F.lit(extremes["hi"]))
-    low, high = F.greatest(low, F.lit(extremes["lo"])), F.least(high, F.lit(extremes["hi"]))
-    units = asks.select("query_id", "min_rating", "max_rating",
-                        F.explode(F.when(low <= high, F.sequence(low, high))
-                                  .otherwise(F.array().cast("array<bigint>"))).alias("unit"))
-    joined = rated.join(broadcast_if_small(units), "unit")
-    return joined.where(_rating_bounds_hold(F.col("imdb_rating"), F.col("min_rating"), F.col("max_rating"))) \
-        .select("query_id", "id")
+    """Bucketed range join: each request is expanded to the rating units its bounds cover,
+    an open end up to the last unit, joined on the unit, then filtered by the exact bounds."""
+    rated = docs.where(F.col("imdb_rating").isNotNull()).select("id", "imdb_rating", _rating_unit(F.col("imdb_rating")).alias("unit"))
+    low = _rating_unit(F.coalesce("min_rating", F.lit(0.0)))
+    high = _rating_unit(F.coalesce("max_rating", F.lit(100.0)))
+    units = asks.where(F.col("min_rating").isNotNull() | F.col("max_rating").isNotNull()).select(
+        "query_id", "min_rating", "max_rating",
+        F.explode(F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))).alias("unit"))
+    return rated.join(broadcast_if_small(units), "unit").where(
+        _rating_bounds_hold(F.col("imdb_rating"), F.col("min_rating"), F.col("max_rating"))).select("query_id", "id")
 
 
 def nested_match(requests: DataFrame, docs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesync.functions.text import analyse_tokens, is_stop_word, spread, stem_udf, tokens_of
+from cinesync.session import saved
 
 TEXT_FIELDS = ("title", "description", "director", "actors_names", "writers_names", "actors.name",
                "writers.name")
@@ -49,12 +50,12 @@ def stem_vocabulary(tokens: DataFrame) -> DataFrame:
 def term_table(tokens: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., term, occurrences) from tokens.
 
-    Counts are pre-aggregated per (key, token); only the distinct vocabulary goes through
+    Counts are pre-aggregated per (key, token) and stored, so the texts are read once; only the distinct vocabulary goes through
     the Python stemmer, and its terms are joined back. Adaptive execution turns that join
     into a broadcast when the shuffled vocabulary proves small, and splits hot tokens
     otherwise.
     """
-    counted = tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+    counted = saved(tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n")), "token_counts")
     vocabulary = analyse_tokens(spread(counted.select("token").distinct(), "token")).select("token", "term")
     analysed = counted.join(vocabulary, "token")
     return analysed.groupBy(*keys, "term").agg(F.sum("n").cast("long").alias("occurrences"))

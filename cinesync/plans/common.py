@@ -17,3 +17,9 @@ def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     recomputing them, and the lineage ends at stable files."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def complete(counts: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One row of ``counts`` for each of ``values``, with 0 where it has none."""
+    listed = counts.sparkSession.createDataFrame([(value,) for value in values], f"{key} string")
+    return listed.join(counts, key, "left").fillna(0.0).select(counts.columns)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -47,15 +46,6 @@ CATALOGUE = {
     "person_film_work": PERSON_FILM_WORK,
 }
 
-# Columns each catalogue table declares NOT NULL, besides its id.
-NOT_NULL = {
-    "film_work": ["title", "type"],
-    "genre": ["name"],
-    "person": ["full_name"],
-    "genre_film_work": ["genre_id", "film_work_id"],
-    "person_film_work": ["person_id", "film_work_id"],
-}
-
 # Raw migration dumps: every column is text.
 FILM_SEED = _struct(*[(f.name, S, True) for f in FILM_WORK.fields])
 PERSON_SEED = _struct(*[(f.name, S, True) for f in PERSON.fields])
@@ -75,18 +65,8 @@ SEARCH_REQUESTS = _struct(
     ("actor_id", S, True), ("actor_name", S, True),
 )
 
-CREDIT = StructType([
-    StructField("person_id", S), StructField("person_name", S), StructField("person_role", S),
-])
 PERSON_REF = StructType([StructField("id", S), StructField("name", S)])
 
-# One aggregated row per film, as the change feeds deliver it.
-EXTRACT_ROW = StructType([
-    StructField("id", S), StructField("imdb_rating", DoubleType()),
-    StructField("genres", ArrayType(S)), StructField("title", S), StructField("description", S),
-    StructField("persons", ArrayType(CREDIT)), StructField("updated_at", TS),
-])
-
 # The search document: ten fields, two of them nested.
 DOCUMENT = StructType([
     StructField("id", S), StructField("imdb_rating", DoubleType()),
@@ -101,5 +81,3 @@ NESTED_FIELDS = ["id", "name"]
 # Names of the saved high-water marks, one per polled source table.
 FILM_MARK, GENRE_MARK, PERSON_MARK = "max_fw_upd_at", "max_g_upd_at", "max_p_upd_at"
 MARK_SOURCES = {FILM_MARK: "film_work", GENRE_MARK: "genre", PERSON_MARK: "person"}
-
-BOOL = BooleanType()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC everywhere, AQE with skew handling, no UI server.
 DEFAULT_CONF = {
@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/cinesync/{job}-{uuid.uuid4().hex}"
+
+
+def saved(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to a fresh folder of ``job`` in the shared folder and read it back.
+
+    Later steps start from the files, so they do no work twice and a lost executor costs none of
+    it. The folder can be deleted once the job's result is stored.
+    """
+    path = new_work_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

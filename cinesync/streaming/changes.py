@@ -16,12 +16,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cinesync import schemas
 from cinesync.operators import change_log, documents
-from cinesync.plans.common import work_dir
+from cinesync.plans.common import complete, work_dir
 from cinesync.plans.documents import document_table
+from cinesync.session import shared_dir
 from cinesync.sources.catalogue import read_catalogue, table_path
 from cinesync.sources.tables import KeyedTable, path_exists
 
 TRIGGER_SECONDS = 10
+LATE = "change_id long, entity string, id string, updated_at timestamp, logged_at timestamp, mark_at_arrival timestamp"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -179,13 +181,49 @@ def continuous_sync(spark: SparkSession, root: str, out: str | None = None) -> D
                                work_dir(spark, out, "continuous_sync"))
 
 
-def late_change_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Changes a polling sync would miss, each with the mark reached when it arrived."""
-    from cinesync.session import shared_dir
-    from cinesync.sources.catalogue import read_table
+def late_changes_job(spark: SparkSession, log_paths: list[str], folder: str) -> DataFrame:
+    """Late changes of one or more logs, streamed one after the other.
 
+    Every micro-batch stores the changes it counted, the marks it reached and the late rows in
+    folders of its own, and starts from those of the batches before it. A replayed batch
+    writes the same folders again, and a restart goes on after the last one.
+    """
     shared_dir(spark)
-    return change_log.late_changes(read_table(spark, root, "change_log"))
+    state = {"counted": "change_id long", "marks": "entity string, mark timestamp", "late": LATE}
+
+    def stored(kind: str, before: str | None = None) -> DataFrame:
+        if not path_exists(spark, f"{folder}/{kind}"):
+            return spark.createDataFrame([], state[kind])
+        rows = spark.read.schema(f"{state[kind]}, batch string").parquet(f"{folder}/{kind}")
+        return (rows.where(F.col("batch") < before) if before else rows).drop("batch")
+
+    for number, path in enumerate(log_paths):
+        def audit(batch: DataFrame, batch_id: int, number: int = number) -> None:
+            name = f"log{number:04d}-{batch_id:09d}"
+            fresh = change_log.normalise(batch).dropDuplicates(["change_id"]).join(stored("counted", name), "change_id", "left_anti")
+            records = fresh.select(schemas.CHANGE_LOG.names).persist()
+            # One mark per entity, three at most.
+            start = {r.entity: r.mark for r in stored("marks", name).groupBy("entity").agg(F.max("mark").alias("mark")).collect()}
+            results = {"late": change_log.late_changes(records, start), "counted": records.select("change_id"),
+                       "marks": records.groupBy("entity").agg(F.max("updated_at").alias("mark")).where("mark is not null")}
+            for kind, rows in results.items():
+                rows.write.mode("overwrite").parquet(f"{folder}/{kind}/batch={name}")
+            records.unpersist()
+
+        writer = change_stream(spark, path).writeStream.foreachBatch(audit)
+        _run(writer.option("checkpointLocation", f"{folder}/_checkpoint_late/{number}"), None)
+    return stored("late")
+
+
+def late_change_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Changes a polling sync would miss, each with the mark reached when it arrived."""
+    return late_changes_job(spark, [table_path(root, "change_log")], work_dir(spark, out, "late_change_audit"))
+
+
+def streaming_late_change_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The same over a log that arrives as three tables, each at least one micro-batch."""
+    return late_changes_job(spark, [table_path(root, f"change_log_{n}") for n in (1, 2, 3)],
+                            work_dir(spark, out, "streaming_late_change_audit"))
 
 
 def approx_affected_films(spark: SparkSession, root: str) -> DataFrame:
@@ -193,8 +231,6 @@ def approx_affected_films(spark: SparkSession, root: str) -> DataFrame:
     from cinesync.sources.catalogue import read_table
 
     touched = change_log.touched_films(change_log.changed_entities(read_table(spark, root, "change_log")), read_catalogue(spark, root))
-    entities = [*change_log.ENTITIES, "all"]
-    counts = touched.agg(*[F.approx_count_distinct(
-        F.when(F.lit(e == "all") | (F.col("entity") == e), F.col("film_id")), 0.01).cast("double").alias(e) for e in entities])
-    return counts.select(F.explode(F.array(*[F.struct(F.lit(e).alias("entity"), F.col(e).alias("films_estimate"))
-                                             for e in entities])).alias("row")).select("row.*")
+    estimate = F.approx_count_distinct("film_id", 0.01).cast("double").alias("films_estimate")
+    counts = touched.groupBy("entity").agg(estimate).unionByName(touched.agg(estimate).withColumn("entity", F.lit("all")))
+    return complete(counts, "entity", [*change_log.ENTITIES, "all"])

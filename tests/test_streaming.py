@@ -103,3 +103,27 @@ def test_a_film_added_while_the_stream_runs_gets_its_document(spark, sf001, scra
     added.write.mode("append").parquet(f"{scratch}/catalogue/film_work.parquet")
     second.coalesce(1).write.mode("append").parquet(source)
     assert [r.id for r in run().collect()] == ["added-later"]
+
+
+def test_late_changes_over_three_logs_match_arrival_order(spark, sf001, scratch):
+    job = lambda logs: streaming.late_changes_job(spark, [f"{sf001}/change_log_{n}.parquet" for n in logs], scratch)
+    job([1, 2])  # stopped after the second log
+    got = job([1, 2, 3]).collect()
+    seen, marks, expected = set(), {}, []
+    for n in (1, 2, 3):
+        arrived = {r.change_id: r for r in change_log.normalise(
+            spark.read.parquet(f"{sf001}/change_log_{n}.parquet")).collect()}
+        by_time = {}
+        for r in arrived.values():
+            if r.change_id not in seen:
+                by_time.setdefault(r.logged_at, []).append(r)
+        for when in sorted(by_time):
+            before = dict(marks)
+            for r in by_time[when]:
+                seen.add(r.change_id)
+                mark = before.get(r.entity)
+                if r.updated_at is not None:
+                    if mark is not None and r.updated_at <= mark:
+                        expected.append({**r.asDict(), "mark_at_arrival": mark})
+                    marks[r.entity] = max(r.updated_at, marks.get(r.entity) or r.updated_at)
+    assert expected and as_sorted(got) == as_sorted(expected)
