@@ -7,7 +7,7 @@ and requests meet on whole rating units, then the exact bounds are applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesync.functions.text import analyse_tokens, explode_tokens
@@ -91,3 +91,28 @@ def film_search(requests: DataFrame, docs: DataFrame, term_table: DataFrame) ->
                                        F.coalesce(F.max("matched_terms"), F.lit(0)).alias("matched_terms"))
     return met.join(broadcast_if_small(needs.where("needed > 0")), "query_id") \
         .where(F.col("met") == F.col("needed")).select("query_id", "id", F.col("matched_terms").cast("long"))
+
+
+# Fields whose terms count towards relevance; the nested names repeat those of the name lists.
+RANKED_FIELDS = ("title", "description", "director", "actors_names", "writers_names")
+SATURATION, LENGTH_SHARE = 1.2, 0.75
+
+
+def ranked(found: DataFrame, terms: DataFrame, term_table: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, id, score): the ``k`` most relevant films of each request.
+
+    Relevance is BM25 over all ranked fields together: rare terms weigh more, repeated ones
+    saturate, and long documents need more of them. Equal scores are ordered by id.
+    """
+    held = term_table.where(F.col("field").isin(list(RANKED_FIELDS))).groupBy("id", "term").agg(F.sum("occurrences").alias("f"))
+    lengths = held.groupBy("id").agg(F.sum("f").alias("length"))
+    films, mean = lengths.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1.0))).first()
+    wanted = broadcast_if_small(terms.select("query_id", "term").distinct())
+    asked = held.join(broadcast_if_small(terms.select("term").distinct()), "term")
+    spread = asked.groupBy("term").agg(F.count("*").alias("n"))
+    rarity = F.log(1 + (films - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    weight = rarity * F.col("f") / (F.col("f") + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / mean))
+    scores = (asked.join(spread, "term").join(lengths, "id").join(wanted, "term").groupBy("query_id", "id").agg(F.sum(weight).alias("score")))
+    scored = found.select("query_id", "id").join(scores, ["query_id", "id"], "left").fillna(0.0, ["score"])
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 6)), "id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -148,7 +148,29 @@ MIGRATION_COUNTS = StructType([
 ])
 
 
-def migrate(spark: SparkSession, dumps_root: str, targets: Targets, folder: str) -> DataFrame:
+@dataclass
+class GenreTables:
+    """Genres and their links; a folder of dumps may hold both as typed tables."""
+
+    genre: AppendableTable
+    links: AppendableTable
+
+    def stage(self, spark: SparkSession, dumps_root: str, films: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+        """New genres, and new links whose genre and film the catalogue holds by then."""
+        for table in (self.genre, self.links):
+            table.create_if_absent()
+        held = self.genre.read()
+        genres = materialise(spark, read_table(spark, dumps_root, "genre").join(held.select("id"), "id", "left_anti")
+                             .select(schemas.GENRE.names), f"{folder}/staged/genre")
+        known = held.select("id").unionByName(genres.select("id"))
+        links = (read_table(spark, dumps_root, "genre_film_work").join(self.links.read().select("id"), "id", "left_anti")
+                 .join(known.withColumnRenamed("id", "genre_id"), "genre_id", "left_semi")
+                 .join(films.select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi"))
+        return genres, materialise(spark, links.select(schemas.GENRE_FILM_WORK.names), f"{folder}/staged/genre_film_work")
+
+
+def migrate(spark: SparkSession, dumps_root: str, targets: Targets, folder: str,
+            genre_tables: GenreTables | None = None) -> DataFrame:
     """Migrate films, then people, then credits into ``targets``; never truncates.
 
     Inserted rows are staged before anything is appended, so no step reads a target it
@@ -176,8 +198,14 @@ def migrate(spark: SparkSession, dumps_root: str, targets: Targets, folder: str)
         bad = rejected.where(F.col("table_name") == dump).count()
         inserted = staged[target].count()
         counts.append((target, read, bad, read - bad - inserted, inserted))
+    if genre_tables:
+        films_then = existing_films.select("id").unionByName(staged["film_work"].select("id"))
+        genres, links = genre_tables.stage(spark, dumps_root, films_then, folder)
+        genre_tables.genre.append(genres)
     targets.film_work.append(staged["film_work"])
     targets.person.append(staged["person"])
+    if genre_tables:
+        genre_tables.links.append(links)
     targets.person_film_work.append(staged["person_film_work"])
     return spark.createDataFrame(counts, MIGRATION_COUNTS)
 
@@ -193,14 +221,22 @@ BOOTSTRAP = StructType([StructField("films_before", LongType()), StructField("mi
 
 def bootstrap_if_empty_job(spark: SparkSession, dumps_root: str, catalogue_root: str | Targets,
                            marks: MarkTable, folder: str | None = None) -> DataFrame:
-    """Seed the catalogue and reset the film mark only when the film table is empty."""
+    """Seed the catalogue and reset the film mark only when the film table is empty.
+
+    Where the catalogue is a folder of its own, genres and their links are seeded too if the
+    dumps have them.
+    """
+    genre_tables = None
+    if isinstance(catalogue_root, str) and catalogue_root != dumps_root and path_exists(spark, table_path(dumps_root, "genre")):
+        genre_tables = GenreTables(*[AppendableTable(spark, schemas.CATALOGUE[n], table_path(catalogue_root, n))
+                                     for n in ("genre", "genre_film_work")])
     targets = catalogue_root if isinstance(catalogue_root, Targets) else Targets(
         *[AppendableTable(spark, schemas.CATALOGUE[n], table_path(catalogue_root, n))
           for n in ("film_work", "person", "person_film_work")])
     films_before = targets.film_work.read().count()
     migrated = films_before == 0
     if migrated:
-        migrate(spark, dumps_root, targets, folder or work_dir(spark, None, "bootstrap"))
+        migrate(spark, dumps_root, targets, folder or work_dir(spark, None, "bootstrap"), genre_tables)
         marks.append(spark.createDataFrame([(schemas.FILM_MARK, FIRST_RUN_MARK)],
                                            "source_key string, high_water timestamp"))
     return spark.createDataFrame([(films_before, migrated)], BOOTSTRAP)

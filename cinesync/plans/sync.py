@@ -158,6 +158,17 @@ def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps
             time.sleep(interval_seconds)
 
 
+def first_start(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Start the service on an empty catalogue: seed all five tables from ``root``, then run the first cycle.
+
+    Returns the documents that the cycle wrote.
+    """
+    folder = work_dir(spark, out, "first_start")
+    written: list[DataFrame] = []
+    run_sync_service(spark, f"{folder}/catalogue", f"{folder}/state", dumps_root=root, cycles=1, after_cycle=written.append)
+    return written[0]
+
+
 # ---------------------------------------------------------------- exported document store
 
 STORE_SCHEMA = StructType([StructField("doc_id", StringType()), StructField("body", StringType())])

@@ -77,3 +77,32 @@ def test_the_service_resumes_where_it_stopped(spark, sf001, scratch):
     changed.write.mode("append").parquet(f"{root}/film_work.parquet")
     serve(1)
     assert written[2] == {"added"}
+
+
+def test_a_first_start_seeds_all_tables_once(spark, sf001, scratch):
+    wrote = sync.first_start(spark, sf001, out=scratch)
+    now = {name: read_table(spark, f"{scratch}/catalogue", name) for name in schemas.CATALOGUE}
+    films = now["film_work"]
+    assert {r.id for r in wrote.collect()} == {r.id for r in films.where("updated_at > '2000-01-01'").collect()}
+    assert now["genre"].count() == read_table(spark, sf001, "genre").count()
+    links = read_table(spark, sf001, "genre_film_work").join(films.select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi")
+    assert now["genre_film_work"].count() == links.count() > 0
+    counts = {name: table.count() for name, table in now.items()}
+    assert sync.first_start(spark, sf001, out=scratch).count() == 0
+    assert {name: read_table(spark, f"{scratch}/catalogue", name).count() for name in schemas.CATALOGUE} == counts
+
+
+def test_search_pages_are_ordered_by_relevance(spark):
+    from math import log
+
+    from cinesync.operators.search import ranked
+
+    held = [("a", "title", "war", 1), ("a", "actors.name", "war", 9), ("b", "title", "war", 2), ("b", "description", "sea", 1), ("c", "title", "sky", 3)]
+    terms = spark.createDataFrame(held, "id string, field string, term string, occurrences long")
+    asked = spark.createDataFrame([(1, "war"), (1, "sea"), (1, "war")], "query_id long, term string")
+    found = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "c"), (2, "a")], "query_id long, id string")
+    mean = 7 / 3
+    part = lambda n, f, length: log(1 + (3 - n + 0.5) / (n + 0.5)) * f / (f + 1.2 * (0.25 + 0.75 * length / mean))
+    got = [tuple(r) for r in ranked(found, asked, terms, 2).orderBy("query_id", "rank").collect()]
+    assert [g[:3] for g in got] == [(1, 1, "b"), (1, 2, "a"), (2, 1, "a"), (2, 2, "c")]
+    assert [g[3] for g in got] == pytest.approx([part(2, 2, 3) + part(1, 1, 3), part(2, 1, 1), 0, 0])
