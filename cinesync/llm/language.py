@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,7 +18,6 @@ BUCKETS = 1 << 14
 DIMENSION = 16
 WIDTHS = (2, 4)  # bytes in a subword
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case, other ASCII characters as a space, bytes of other characters as they are.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -41,6 +39,10 @@ class LanguageModel(NamedTuple):
         return softmax(self.sharpness * (total / max(n, 1) + self.bias))
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max())
     return e / e.sum()
@@ -74,7 +76,7 @@ def train(rows: list[tuple[str, str]], epochs: int = 5, rate: float = 2.0, lost:
     under which a text is rejected. At most the share ``lost`` of right answers falls under
     that score, which never exceeds one half.
     """
-    rows = sorted((lang, text) for lang, text in rows if LETTER.search(text))
+    rows = sorted((lang, text) for lang, text in rows if has_letter(text))
     if not rows:
         return None
     languages = sorted({lang for lang, _ in rows})
@@ -125,7 +127,7 @@ def language_predictor(docs: DataFrame, usable: Column, text_col: str = "text",
     def predict(texts: pd.Series) -> pd.DataFrame:
         known, rows = shared.value, []
         for text in texts:
-            if known is None or not text or not LETTER.search(text):
+            if known is None or not text or not has_letter(text):
                 rows.append((UNDETERMINED, 0.0, False))
                 continue
             chances = known.probabilities(text)
