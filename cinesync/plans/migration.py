@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from cinesync import schemas
 from cinesync.functions.timestamps import FIRST_RUN_MARK, parse_timestamp
 from cinesync.operators import migration as mig
+from cinesync.operators.marks import latest_marks
 from cinesync.operators.validation import (
     catalogue_violations,
     duplicate_keys,
@@ -223,6 +225,7 @@ def bootstrap_if_empty_job(spark: SparkSession, dumps_root: str, catalogue_root:
                            marks: MarkTable, folder: str | None = None) -> DataFrame:
     """Seed the catalogue and reset the film mark only when the film table is empty.
 
+    A seeding that was interrupted is taken up again: what it had inserted stays, the rest follows.
     Where the catalogue is a folder of its own, genres and their links are seeded too if the
     dumps have them.
     """
@@ -234,11 +237,13 @@ def bootstrap_if_empty_job(spark: SparkSession, dumps_root: str, catalogue_root:
         *[AppendableTable(spark, schemas.CATALOGUE[n], table_path(catalogue_root, n))
           for n in ("film_work", "person", "person_film_work")])
     films_before = targets.film_work.read().count()
-    migrated = films_before == 0
+    interrupted = not latest_marks(marks.read()).where((F.col("source_key") == schemas.SEEDING_MARK) & F.col("high_water").isNotNull()).isEmpty()
+    migrated = films_before == 0 or interrupted
     if migrated:
+        save = lambda *rows: marks.append(spark.createDataFrame(list(rows), "source_key string, high_water timestamp"))
+        save((schemas.SEEDING_MARK, dt.datetime.now(dt.timezone.utc)))
         migrate(spark, dumps_root, targets, folder or work_dir(spark, None, "bootstrap"), genre_tables)
-        marks.append(spark.createDataFrame([(schemas.FILM_MARK, FIRST_RUN_MARK)],
-                                           "source_key string, high_water timestamp"))
+        save((schemas.FILM_MARK, FIRST_RUN_MARK), (schemas.SEEDING_MARK, None))
     return spark.createDataFrame([(films_before, migrated)], BOOTSTRAP)
 
 

@@ -18,12 +18,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cinesync import schemas
 from cinesync.functions.timestamps import as_utc, utc
-from cinesync.operators import documents, payloads
+from cinesync.operators import documents, payloads, text
 from cinesync.operators.marks import resolved_marks
 from cinesync.plans.common import materialise, work_dir
 from cinesync.plans.documents import FILM_FEED_MARK, document_table
 from cinesync.sources.catalogue import Catalogue, read_catalogue, read_table, table_path
-from cinesync.sources.tables import DEFAULT_BUCKETS, KeyedTable, MarkTable, path_exists
+from cinesync.sources.tables import DEFAULT_BUCKETS, KeyedTable, MarkTable, TermIndex, path_exists
 
 FEEDS = {"film": schemas.FILM_MARK, "genre": schemas.GENRE_MARK, "person": schemas.PERSON_MARK}
 _SOURCE = {"film": "film_work", "genre": "genre", "person": "person"}
@@ -57,11 +57,19 @@ def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
     return ids.join(cat.film_work.select("id"), "id", "left_semi")
 
 
+def index_terms(index: TermIndex, docs: DataFrame) -> None:
+    """Let the index hold the terms of ``docs`` as they are now."""
+    index.replace(docs, text.term_table(text.corpus_tokens(docs), ["id", "field"]))
+
+
 def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable,
-         feeds: tuple[str, ...] = ("film", "genre", "person")) -> DataFrame:
+         feeds: tuple[str, ...] = ("film", "genre", "person"), index: TermIndex | None = None) -> DataFrame:
     """One cycle over ``feeds``: each film touched is rebuilt once from the full tables,
     all documents go in one upsert, then every feed's new mark goes in one append.
 
+    The terms of the documents written are replaced in ``index`` before the marks are saved, so
+    a cycle that dies in between is repeated for both tables.
+
     Genres and people without a saved mark select nothing and stay without one, as
     ``load_metrics`` and ``high_water`` report it; a service starts them (``start_marks``).
     """
@@ -73,6 +81,8 @@ def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable
         ids = part if ids is None else ids.unionByName(part)
     film_ids = ids.distinct()
     written = docs.upsert(documents.build_documents(cat, film_ids))
+    if index:
+        index_terms(index, written)
     new_marks = []
     for feed in feeds:
         old, upper = saved[FEEDS[feed]], uppers[feed]
@@ -129,14 +139,20 @@ def start_marks(marks: MarkTable, start: dt.datetime) -> None:
         marks.append(marks.spark.createDataFrame(missing, "source_key string, high_water timestamp"))
 
 
+def term_index(spark: SparkSession, state: str) -> TermIndex:
+    """The term index that a searchable service keeps beside its documents."""
+    return TermIndex(spark, f"{state}/terms")
+
+
 def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps_root: str | None = None,
                      interval_seconds: float = 10.0, cycles: int | None = None, start: dt.datetime | None = None,
-                     after_cycle: Callable[[DataFrame], None] | None = None) -> None:
+                     after_cycle: Callable[[DataFrame], None] | None = None, searchable: bool = False) -> None:
     """Run sync cycles as a service: prepare tables, seed an empty catalogue, then repeat
     a cycle ``interval_seconds`` after the previous one ends, resuming from saved marks.
 
     On the first start, genre and person changes count from ``start``, by default now.
-    ``after_cycle`` gets the documents that a cycle wrote, once its marks are saved.
+    ``after_cycle`` gets the documents that a cycle wrote, once its marks are saved. A
+    ``searchable`` service keeps the term index of its documents in step with them.
     """
     from cinesync.plans.migration import bootstrap_if_empty_job
 
@@ -147,12 +163,17 @@ def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps
     if dumps_root is not None:
         bootstrap_if_empty_job(spark, dumps_root, catalogue_root, marks)
     start_marks(marks, start or dt.datetime.now(dt.timezone.utc))
+    index = term_index(spark, state) if searchable else None
+    if index and not index.exists():
+        index_terms(index, docs.read())
     done = 0
     while cycles is None or done < cycles:
-        written = sync(spark, read_catalogue(spark, catalogue_root), docs, marks)
+        written = sync(spark, read_catalogue(spark, catalogue_root), docs, marks, index=index)
         if after_cycle:
             after_cycle(written)
         docs.compact()
+        if index:
+            index.compact()
         done += 1
         if cycles is None or done < cycles:
             time.sleep(interval_seconds)

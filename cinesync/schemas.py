@@ -76,8 +76,12 @@ DOCUMENT = StructType([
     StructField("actors", ArrayType(PERSON_REF)), StructField("writers", ArrayType(PERSON_REF)),
 ])
 DOCUMENT_FIELDS = [f.name for f in DOCUMENT.fields]
+# How often each search term occurs in each text field of a document.
+TERMS = StructType([StructField("id", S), StructField("field", S), StructField("term", S), StructField("occurrences", LongType())])
 NESTED_FIELDS = ["id", "name"]
 
 # Names of the saved high-water marks, one per polled source table.
 FILM_MARK, GENRE_MARK, PERSON_MARK = "max_fw_upd_at", "max_g_upd_at", "max_p_upd_at"
+# Holds the time at which the seeding of an empty catalogue began, until it is complete.
+SEEDING_MARK = "seeding_since"
 MARK_SOURCES = {FILM_MARK: "film_work", GENRE_MARK: "genre", PERSON_MARK: "person"}

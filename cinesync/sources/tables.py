@@ -169,6 +169,43 @@ class KeyedTable:
         return True
 
 
+class TermIndex(KeyedTable):
+    """The terms of documents, in buckets of their term, so ``lookup`` reads only those of the terms asked for.
+
+    Writing a document again replaces all its terms. Each part also holds one row without a term
+    for every document that it was written for, also for those that have no terms left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, path, schemas.TERMS, "term", buckets)
+
+    def _rows(self, state: Manifest, wanted: Column | None = None) -> DataFrame:
+        """The terms of each document's latest part. Only parts after the first can replace another."""
+        if not state.parts:
+            return self.spark.createDataFrame([], self.schema)
+        no_term = F.pmod(F.xxhash64(F.lit(None).cast("string")), F.lit(state.buckets)).cast("int")
+        held, rewritten = None, None
+        for number, name in enumerate(state.parts):
+            stored = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/parts/{name}").withColumn(PART, F.lit(number))
+            terms = stored.where(F.col("term").isNotNull() if wanted is None else wanted)
+            held = terms if held is None else held.unionByName(terms)
+            if number:
+                documents = stored.where((F.col(BUCKET) == no_term) & F.col("term").isNull()).select("id", PART)
+                rewritten = documents if rewritten is None else rewritten.unionByName(documents)
+        if rewritten is None:
+            return held.select(self.schema.names)
+        newest = rewritten.groupBy("id").agg(F.max(PART).alias("newest"))
+        return held.join(newest, "id", "left").where(F.coalesce("newest", F.lit(0)) == F.col(PART)).select(self.schema.names)
+
+    def replace(self, documents: DataFrame, terms: DataFrame) -> None:
+        """Let ``terms`` be all that the index holds of the ``documents``, which have a column ``id``."""
+        state = self._open()
+        name, written = self._write_part(terms.select(self.schema.names).unionByName(
+            documents.select("id"), allowMissingColumns=True), state.buckets)
+        if not written.isEmpty():
+            self._commit(state, state.buckets, [*state.parts, name])
+
+
 class MarkTable:
     """Append-only high-water marks: rows of (source_key, high_water, run_id).
 

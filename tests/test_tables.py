@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cinesync.sources.tables import KeyedTable
+from cinesync.sources.tables import KeyedTable, TermIndex
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("value", StringType())])
 
@@ -62,3 +62,24 @@ def test_merging_parts_keeps_the_rows_and_removes_what_it_replaces(spark, scratc
     assert not table.compact(most_parts=4) and table.compact(most_parts=3)
     assert held(table) == want == {"a": "3", "k0": "x", "k1": "x", "k2": "x", "k3": "x"}
     assert os.listdir(f"{scratch}/t/parts") == table.manifest().parts
+
+
+def test_terms_follow_the_latest_version_of_their_document(spark, scratch):
+    index = TermIndex(spark, f"{scratch}/terms", buckets=4)
+
+    def write(**texts):
+        documents = spark.createDataFrame([(id,) for id in texts], "id string")
+        index.replace(documents, spark.createDataFrame(
+            [(id, "title", term, 1) for id, text in texts.items() for term in text.split()], index.schema))
+
+    terms = lambda frame: {(r.id, r.term) for r in frame.collect()}
+    write(a="war sea", b="war", c="sky")
+    write(b="sea", c="")
+    write(b="sea sky", d="war")
+    want = {("a", "war"), ("a", "sea"), ("b", "sea"), ("b", "sky"), ("d", "war")}
+    for _ in range(2):
+        assert terms(index.read()) == want and index.read().count() == 5
+        assert terms(index.lookup(["war", "none", None])) == {("a", "war"), ("d", "war")}
+        assert index.compact(most_parts=2) or len(index.manifest().parts) == 1
+    write(a="")
+    assert terms(index.read()) == want - {("a", "war"), ("a", "sea")}
