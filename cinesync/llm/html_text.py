@@ -1,8 +1,9 @@
 """Main text of web pages: the stretch of words and tags with the highest total score.
 
 Words score positive and tags negative. How much, depends on the element: pages that mark
-their own article show how often each element's words and tags belong to it. One linear scan
-finds the best stretch, and elements inside it that are no article text are left out.
+their own article show how often each element's words and tags belong to it, which serves the pages
+that do not. One linear scan finds the best stretch, and elements inside it that are no article
+text are left out.
 """
 
 from __future__ import annotations
@@ -40,7 +41,11 @@ WEIGHT_ELEMENTS = 4096
 
 
 class Piece(NamedTuple):
-    """A run of text or a tag; ``element`` is the innermost block element, or the tag's own key."""
+    """A run of text or a tag; ``element`` is the innermost block element, or the tag's own key.
+
+    ``aside`` marks what lies in an element that is no article text, ``labelled`` what lies in a
+    marked article.
+    """
 
     element: str
     text: str | None
@@ -71,14 +76,14 @@ def pieces(html: str) -> Iterator[Piece]:
             continue
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            yield Piece(f"/{stack[depth][1] or name}", None, False, stack[depth][3] and name not in ARTICLE, True)
+            yield Piece(f"/{stack[depth][1] or name}", None, stack[depth or -1][2], stack[depth][3] and name not in ARTICLE, True)
             if depth:
                 del stack[depth:]
             continue
         key, aside = element_key(name, found[4] or "")
         if name == "p" and stack[-1][0] == "p":
             stack.pop()
-        yield Piece(key, None, False, stack[-1][3], found[3] is not None)
+        yield Piece(key, None, stack[-1][2], stack[-1][3], found[3] is not None)
         if found[3] and name not in VOID:
             stack.append((name, key, aside or stack[-1][2], name in ARTICLE or stack[-1][3]))
     if at < len(html):
@@ -104,7 +109,8 @@ def learn_shares(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
             for html in batch.column(0).to_pylist():
                 if html and ("<article" in html or "<main" in html):
                     for piece in pieces(html):
-                        counts[piece.element, piece.text is None][piece.labelled] += 1
+                        if not piece.aside:
+                            counts[piece.element, piece.text is None][piece.labelled] += 1
         yield pa.RecordBatch.from_pylist(
             [{"element": e, "tag": t, "outside": o, "inside": i} for (e, t), (o, i) in counts.items()],
             schema=pa.schema([("element", pa.string()), ("tag", pa.bool_()), ("outside", pa.int64()), ("inside", pa.int64())]))
@@ -117,16 +123,21 @@ def learn_shares(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
 
 
 def main_text(html: str, shares: dict[str, float]) -> str:
-    """The best-scoring stretch of a page, as blocks with an empty line between them."""
+    """The best-scoring stretch of a page, as blocks with an empty line between them.
+
+    Where the page marks an article that has text, its own pieces count fully and others not at
+    all. An element that is no article text costs as one tag, whatever it holds.
+    """
     parts = list(pieces(html))
+    marked = any(p.labelled and p.text and not p.aside and not p.text.isspace() for p in parts)
     best = total = 0.0
     first = start = end = 0
     for at, piece in enumerate(parts):
         if piece.text is None:
-            share = shares.get("<" + piece.element)
+            share = (piece.aside or piece.labelled) if marked or piece.aside else shares.get("<" + piece.element)
             total -= 0.001 + TAG_COST * (1 - (default_share(piece.element) if share is None else share)) ** 2
         elif not piece.aside and (words := len(piece.text.split())):
-            share = shares.get(piece.element)
+            share = piece.labelled if marked else shares.get(piece.element)
             total += words * (default_share(piece.element) if share is None else share) ** 2
         if total <= 0:
             total, first = 0.0, at + 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinesync.llm import chat
 from cinesync.llm.embedding_links import near_duplicate_vectors
-from cinesync.llm.html_text import extract_main_text
+from cinesync.llm.html_text import extract_main_text, main_text
 from cinesync.llm.sharding import shard_documents
 from cinesync.llm.warc import page_of, read_archives, sha1_base32, write_archives
 from tests.llm.conftest import sentence
@@ -39,6 +39,15 @@ def test_main_text_leaves_out_everything_else(spark):
     assert extract_main_text(pages).count() == len(rows) and extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("inner", "text"), [
+    ("<p>{0}</p><ul><li>one item</li><li>two</li><li>three</li></ul><p>End</p>", "{0}\n\none item\n\ntwo\n\nthree\n\nEnd"),
+    ("<p>{0}</p><div class=ad><p>Buy</p><p>now</p></div><p>End</p>", "{0}\n\nEnd"), ("<p>Tiny</p>", "Tiny")])
+def test_lists_adverts_and_short_articles_keep_their_text(inner, text):
+    learnt = {"<li": 0.0, "li": 0.0, "<p": 1.0, "p": 1.0, "<div.ad": 0.0}
+    header = "<header><p>The best news in town</p></header>"
+    assert main_text(PAGE.format("", f"{header}<article>{inner.format(sentence(20, 1))}</article>"), learnt) == text.format(sentence(20, 1))
+
+
 @pytest.mark.parametrize("segment_bytes", [300, 64 << 10])
 def test_archives_give_back_every_payload(spark, scratch, segment_bytes):
     odd = "WARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n" * 30
