@@ -164,7 +164,7 @@ def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps
         bootstrap_if_empty_job(spark, dumps_root, catalogue_root, marks)
     start_marks(marks, start or dt.datetime.now(dt.timezone.utc))
     index = term_index(spark, state) if searchable else None
-    if index and not index.exists():
+    if index and index.read().isEmpty() and docs.manifest().parts:  # documents from before the service was searchable
         index_terms(index, docs.read())
     done = 0
     while cycles is None or done < cycles:
