@@ -35,6 +35,8 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "cookies disclaimer footer menu nav navbar navigation newsletter notice notices popup promo "
                         "related share sharing sidebar signup social sponsor sponsored subscribe widget".split())
 ARTICLE = frozenset(["article", "main"])
+# Elements around the article; their names tell of the page's layout, such as "has-sidebar".
+FRAME = frozenset(["html", "body", *ARTICLE])
 # A tag that is never part of an article costs as much as this many article words.
 TAG_COST = 40.0
 WEIGHT_ELEMENTS = 4096
@@ -54,40 +56,106 @@ class Piece(NamedTuple):
     breaks: bool
 
 
-def element_key(name: str, attributes: str) -> tuple[str, bool]:
+class Region(NamedTuple):
+    """An element whose kind or names say that it is no article text; ``certain`` if its kind does."""
+
+    parent: int
+    element: str
+    certain: bool
+
+
+def element_key(name: str, attributes: str, frame: bool) -> tuple[str, bool]:
     """The element with the names it goes by, and whether these mark it as no article text."""
     words = {w for m in NAMES.finditer(attributes) for w in WORD.findall("".join(filter(None, m.groups())).lower())} \
         if "=" in attributes else set()
+    if frame:
+        words -= ASIDE_NAMES
     return ".".join([name, *sorted(words)]), name in ASIDE or not words.isdisjoint(ASIDE_NAMES)
 
 
-def pieces(html: str) -> Iterator[Piece]:
+def pieces(html: str) -> list[Piece]:
     """Tags and runs of text in page order; comments, scripts and styles count as one tag each."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    at = 0
+    # Name, key, innermost region and outermost marked article of each open element; 0 is none.
+    stack: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
+    regions = [Region(0, "", False)]
+    articles = [0]  # the region around each
+    mains: list[int] = []
+    parts: list[tuple[str, str | None, int, int, bool, bool]] = []
+    at, link = 0, False
     for found in TAG.finditer(html):
         if found.start() > at:
-            yield Piece(stack[-1][1], html[at : found.start()], stack[-1][2], stack[-1][3], False)
+            parts.append((stack[-1][1], html[at : found.start()], *stack[-1][2:], False, link))
         at = found.end()
         name = (found[3] or found[1] or "!").lower()
         if name in INLINE:
             if name == "br":
-                yield Piece("br", " ", stack[-1][2], stack[-1][3], False)
+                parts.append(("br", " ", *stack[-1][2:], False, link))
+            elif name == "a":
+                link = not found[2]
             continue
+        link = False
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            yield Piece(f"/{stack[depth][1] or name}", None, stack[depth or -1][2], stack[depth][3] and name not in ARTICLE, True)
+            parts.append((f"/{stack[depth][1] or name}", None, stack[depth or -1][2],
+                          0 if name in ARTICLE else stack[depth][3], True, False))
             if depth:
                 del stack[depth:]
             continue
-        key, aside = element_key(name, found[4] or "")
+        # The names of an article inside another one do count: it may be a comment or a teaser.
+        frame = name in FRAME and not (name == "article" and any(s[0] == name for s in stack))
+        key, aside = element_key(name, found[4] or "", frame)
         if name == "p" and stack[-1][0] == "p":
             stack.pop()
-        yield Piece(key, None, stack[-1][2], stack[-1][3], found[3] is not None)
+        region, article = stack[-1][2:]
+        parts.append((key, None, region, article, found[3] is not None, False))
         if found[3] and name not in VOID:
-            stack.append((name, key, aside or stack[-1][2], name in ARTICLE or stack[-1][3]))
+            if name == "main":
+                mains.append(region)
+            if name in ARTICLE and not article:
+                article = len(articles)
+                articles.append(region)
+            if aside:
+                regions.append(Region(region, key, regions[region].certain or name in ASIDE and name != "form"))
+                region = len(regions) - 1
+            stack.append((name, key, region, article))
     if at < len(html):
-        yield Piece(stack[-1][1], html[at:], stack[-1][2], stack[-1][3], False)
+        parts.append((stack[-1][1], html[at:], *stack[-1][2:], False, link))
+    aside = aside_regions(parts, regions, articles, mains)
+    # An element that turns out to hold the article goes without the names that spoke against it.
+    plain = [element_key(r.element.partition(".")[0], f'class="{r.element.partition(".")[2]}"', True)[0] for r in regions]
+    return [Piece(plain[region] if text and region and not aside[region] and element == regions[region].element else element,
+                  text, aside[region], article > 0, breaks) for element, text, region, article, breaks, _ in parts]
+
+
+def aside_regions(parts: list[tuple[str, str | None, int, int, bool, bool]], regions: list[Region], articles: list[int],
+                  mains: list[int]) -> list[bool]:
+    """Whether each region is no article text.
+
+    Names and forms do not count against an element that holds the main element, the longest
+    marked article, or most of the page's words. Words of links and of menus, footers and the like
+    are left out of this. A marked article shorter than the text outside all regions is a teaser.
+    """
+    if len(regions) == 1:
+        return [False]
+    words, marked, free = [0] * len(regions), [0] * len(articles), 0
+    for _, text, region, article, _, link in parts:
+        if text and not link and not regions[region].certain:
+            n = len(text.split())
+            words[region] += n
+            marked[article] += n
+            free += 0 if region or article else n
+    for at in range(len(regions) - 1, 0, -1):
+        words[regions[at].parent] += words[at]
+    content = {at for at, n in enumerate(words) if 2 * n > words[0]}
+    longest = max(range(1, len(articles)), key=marked.__getitem__, default=0)
+    for at in [*mains, articles[longest] if marked[longest] >= free else 0]:
+        while at:
+            content.add(at)
+            at = regions[at].parent
+    aside = [False]
+    for at, region in enumerate(regions[1:], 1):
+        aside.append(aside[region.parent] or region.certain or at not in content)
+    return aside
 
 
 def default_share(key: str) -> float:
@@ -128,7 +196,7 @@ def main_text(html: str, shares: dict[str, float]) -> str:
     Where the page marks an article that has text, its own pieces count fully and others not at
     all. An element that is no article text costs as one tag, whatever it holds.
     """
-    parts = list(pieces(html))
+    parts = pieces(html)
     marked = any(p.labelled and p.text and not p.aside and not p.text.isspace() for p in parts)
     best = total = 0.0
     first = start = end = 0

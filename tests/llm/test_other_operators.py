@@ -48,6 +48,19 @@ def test_lists_adverts_and_short_articles_keep_their_text(inner, text):
     assert main_text(PAGE.format("", f"{header}<article>{inner.format(sentence(20, 1))}</article>"), learnt) == text.format(sentence(20, 1))
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>{0}</article></body>', "<body><form>{1}<article>{0}</article></form></body>",
+    '<body><div class="content no-sidebar">{1}<article>{0}</article></div></body>', "<body><form>{1}<div>{0}</div></form></body>",
+    '<body><div class="content no-sidebar">{0}</div>{1}</body>', '<body class="has-sidebar">{1}<div>{0}</div></body>',
+    '<body>{1}<main class="share"><div id="with-ads">{0}</div></main></body>',
+    '<body><div>{0}</div><div class="related"><article><p>A teaser</p></article></div></body>',
+    '<body><article>{0}<article class="comment"><p>I agree</p></article></article></body>'])
+def test_an_element_around_the_article_never_hides_it(page):
+    text = sentence(40, 3)
+    menu = "<nav><p>" + sentence(90, 4) + "</p></nav><div class=menu>" + f"<a href=/>{sentence(5, 5)}</a>" * 20 + "</div>"
+    assert main_text(page.format(f"<p>{text}</p>", menu), {}) == text
+
+
 @pytest.mark.parametrize("segment_bytes", [300, 64 << 10])
 def test_archives_give_back_every_payload(spark, scratch, segment_bytes):
     odd = "WARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n" * 30
