@@ -9,11 +9,12 @@ text are left out.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ ARTICLE = frozenset(["article", "main"])
 FRAME = frozenset(["html", "body", *ARTICLE])
 # A tag that is never part of an article costs as much as this many article words.
 TAG_COST = 40.0
-WEIGHT_ELEMENTS = 4096
+BUCKETS = 1 << 22
 
 
 class Piece(NamedTuple):
@@ -164,33 +165,48 @@ def default_share(key: str) -> float:
     return 0.02 if name in ASIDE or name in ARTICLE or not ASIDE_NAMES.isdisjoint(words) else 0.9
 
 
-def learn_shares(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
+def bucket(element: str) -> int:
+    return crc32(element.encode()) % BUCKETS
+
+
+class Shares:
+    """How often elements belong to the article, by the hash of each; tags are named with a leading "<"."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self.table = table
+
+    def get(self, element: str) -> float | None:
+        share = self.table.item(bucket(element))
+        return None if share != share else share
+
+
+def learn_shares(pages: DataFrame, html_col: str = "html") -> Shares:
     """How often each element belongs to the article, over all pages that mark theirs.
 
-    Text elements and tags are counted inside the tasks and summed per element. The commonest
-    4,096 elements are kept; others use a default for their name.
+    Text elements and tags are counted by their hash inside the tasks and summed. So every element
+    of every page counts, and neither tasks nor the result grow with the number of elements.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, bool], list[int]] = defaultdict(lambda: [0, 0])
+        counts = np.zeros((BUCKETS, 2), dtype=np.int64)
         for batch in batches:
             for html in batch.column(0).to_pylist():
                 if html and ("<article" in html or "<main" in html):
-                    for piece in pieces(html):
-                        if not piece.aside:
-                            counts[piece.element, piece.text is None][piece.labelled] += 1
-        yield pa.RecordBatch.from_pylist(
-            [{"element": e, "tag": t, "outside": o, "inside": i} for (e, t), (o, i) in counts.items()],
-            schema=pa.schema([("element", pa.string()), ("tag", pa.bool_()), ("outside", pa.int64()), ("inside", pa.int64())]))
+                    found = [2 * bucket(p.element if p.text is not None else "<" + p.element) + p.labelled
+                             for p in pieces(html) if not p.aside]
+                    np.add.at(counts.reshape(-1), found, 1)
+        used = np.flatnonzero(counts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[used].T)], names=["bucket", "outside", "inside"])
 
-    counted = pages.select(html_col).mapInArrow(count, "element string, tag boolean, outside long, inside long")
-    total = F.sum("inside") + F.sum("outside")
-    rows = (counted.groupBy("element", "tag").agg(((F.sum("inside") + 0.02) / (total + 0.04)).alias("share"), total.alias("n"))
-            .orderBy(F.desc("n"), "element", "tag").limit(WEIGHT_ELEMENTS).collect())
-    return {("<" if r.tag else "") + r.element: r.share for r in rows}
+    counted = pages.select(html_col).mapInArrow(count, "bucket long, outside long, inside long")
+    share = (F.sum("inside") + 0.02) / (F.sum("inside") + F.sum("outside") + 0.04)
+    rows = counted.groupBy("bucket").agg(share.cast("float").alias("share")).toArrow()
+    table = np.full(BUCKETS, np.nan, dtype=np.float32)
+    table[rows["bucket"].to_numpy()] = rows["share"].to_numpy()
+    return Shares(table)
 
 
-def main_text(html: str, shares: dict[str, float]) -> str:
+def main_text(html: str, shares: Shares | dict[str, float]) -> str:
     """The best-scoring stretch of a page, as blocks with an empty line between them.
 
     Where the page marks an article that has text, its own pieces count fully and others not at
@@ -229,12 +245,12 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     result is replaced. Rows stay as they are, also repeated ones, and texts are never cut.
     """
     short_batches(pages.sparkSession)
-    shares = learn_shares(pages, html_col)
+    shares = pages.sparkSession.sparkContext.broadcast(learn_shares(pages, html_col))
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, shares) if html else "" for html in batch.column(len(kept)).to_pylist()]
+            texts = [main_text(html, shares.value) if html else "" for html in batch.column(len(kept)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(texts, pa.string())],
                                              names=[*kept, text_col])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from base64 import b32encode
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -61,6 +62,15 @@ def test_an_element_around_the_article_never_hides_it(page):
     assert main_text(page.format(f"<p>{text}</p>", menu), {}) == text
 
 
+def test_rare_elements_of_marked_pages_count_among_thousands_of_others(spark):
+    names = ["".join(name) for name in product("abcdefghijklmnopqr", repeat=3)]
+    page = "<body><div class=masthead>" + sentence(30, 1) + "</div>{}</body>"
+    marked = page.format("<article>" + "<p>x</p>".join(f"<div class=z{n}>{n}</div>" for n in names) + "</article>")
+    rows = [(0, marked)] + [(i, marked.replace("masthead", "top")) for i in (1, 2)] + [(3, page.format(f"<p>{sentence(40, 2)}</p>"))]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    assert got[3] == sentence(40, 2)
+
+
 @pytest.mark.parametrize("segment_bytes", [300, 64 << 10])
 def test_archives_give_back_every_payload(spark, scratch, segment_bytes):
     odd = "WARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n" * 30
