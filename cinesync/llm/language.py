@@ -60,13 +60,18 @@ def subwords(text: str) -> list[np.ndarray]:
 
 def training_rows(docs: DataFrame, usable: Column, text_col: str, lang_col: str, per_language: int,
                   languages: int) -> list[tuple[str, str]]:
-    """About ``per_language`` texts of each of the commonest ``languages``, chosen by a hash of the text."""
-    labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
-    chance = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
-    rows = labelled.join(F.broadcast(counts), "lang").where(chance * F.col("count") < per_language)
-    return [(r.lang, r.text) for r in rows.select("lang", "text").limit(2 * per_language * languages).collect()]
+    """About ``per_language`` distinct texts of each of the commonest ``languages``, chosen by a hash of the text.
+
+    Copies count once, and of each language at least the text with the smallest hash is taken.
+    """
+    labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col, F.lit(7)).alias("hash"))
+    place = F.pmod("hash", F.lit(1 << 30))
+    counts = labelled.select("lang", "hash").distinct().groupBy("lang").agg(
+        F.count("*").alias("count"), F.min(place).alias("first")).orderBy(F.desc("count"), "lang").limit(languages)
+    drawn = labelled.join(F.broadcast(counts), "lang").where(
+        (place * F.col("count") < per_language * float(1 << 30)) | (place == F.col("first")))
+    return [(r.lang, r.text) for r in drawn.select("lang", "text").distinct().collect()]
 
 
 def train(rows: list[tuple[str, str]], epochs: int = 5, rate: float = 2.0, lost: float = 0.002) -> LanguageModel | None:
@@ -116,8 +121,8 @@ def language_predictor(docs: DataFrame, usable: Column, text_col: str = "text",
 
     Its result is a struct: ``lang_pred``, ``score`` (0 to 1) and ``accepted``. The whole text
     counts. Null texts, texts without a letter, and all texts if nothing could be learnt, give
-    ``und`` with score 0, not accepted. The sample that the driver learns from holds at most
-    twice ``per_language`` texts for each of ``languages`` languages.
+    ``und`` with score 0, not accepted. The sample that the driver learns from holds about
+    ``per_language`` distinct texts for each of ``languages`` languages.
     """
     short_batches(docs.sparkSession)
     model = train(training_rows(docs, usable, text_col, lang_col, per_language, languages))

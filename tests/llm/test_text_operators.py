@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinesync.llm.bpe import ChunkEncoder, decode_ids, encode_documents, read_tokenizer
 from cinesync.llm.components import connected_components
 from cinesync.llm.decontamination import benchmark_finder, hit_words, is_contaminated, phrases_of, search_texts
-from cinesync.llm.language import UNDETERMINED, language_predictor
+from cinesync.llm.language import UNDETERMINED, language_predictor, training_rows
 from cinesync.llm.quality import with_quality
 from cinesync.llm.simhash import covering_masks, fingerprint_links, keep_one_of_each, near_duplicates, signed
 from tests.llm.conftest import sentence
@@ -160,6 +160,13 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert total > 150 and right > 0.97
 
 
+def test_copies_do_not_crowd_out_the_other_texts_of_a_language(spark):
+    rows = [("en", sentence(5, i)) for i in range(300)] + [("de", sentence(5, 300 + i)) for i in range(40)]
+    docs = spark.createDataFrame(rows + [("de", sentence(5, 999))] * 3000, "lang string, text string")
+    drawn = training_rows(docs, F.lit(True), "text", "lang", 50, 200)
+    assert len(drawn) == len(set(drawn)) and Counter(lang for lang, _ in drawn)["de"] == 41
+
+
 def test_texts_without_letters_have_no_language(documents, texts, no_documents):
     predict = language_predictor(documents, F.lit(True))
     got = documents.select("text", predict("text").alias("p")).select("text", "p.*").collect()
