@@ -23,20 +23,21 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 3
 
 
 class LanguageModel(NamedTuple):
-    """Score of every subword bucket for every language, and what turns sums into decisions."""
+    """A vector for every subword bucket, and what turns their mean into scores and decisions."""
 
     languages: list[str]
-    scores: np.ndarray
+    vectors: np.ndarray
+    weights: np.ndarray
     bias: np.ndarray
     sharpness: float
     least: float
 
     def probabilities(self, text: str) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
+        total, n = np.zeros(len(self.weights)), 0
         for part in subwords(text):
-            total += self.scores[part].sum(axis=0, dtype=np.float64)
+            total += self.vectors[part].sum(axis=0, dtype=np.float64)
             n += len(part)
-        return softmax(self.sharpness * (total / max(n, 1) + self.bias))
+        return softmax(self.sharpness * (total / max(n, 1) @ self.weights + self.bias))
 
 
 def has_letter(text: str) -> bool:
@@ -59,18 +60,20 @@ def subwords(text: str) -> list[np.ndarray]:
 
 
 def training_rows(docs: DataFrame, usable: Column, text_col: str, lang_col: str, per_language: int,
-                  languages: int) -> list[tuple[str, str]]:
-    """About ``per_language`` distinct texts of each of the commonest ``languages``, chosen by a hash of the text.
+                  sample: int) -> list[tuple[str, str]]:
+    """About ``per_language`` distinct texts of every language, chosen by a hash of the text.
 
-    Copies count once, and of each language at least the text with the smallest hash is taken.
+    They are fewer where all languages together would exceed ``sample`` texts. Copies count once,
+    and of each language at least the text with the smallest hash is taken.
     """
     labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col, F.lit(7)).alias("hash"))
     place = F.pmod("hash", F.lit(1 << 30))
     counts = labelled.select("lang", "hash").distinct().groupBy("lang").agg(
-        F.count("*").alias("count"), F.min(place).alias("first")).orderBy(F.desc("count"), "lang").limit(languages)
-    drawn = labelled.join(F.broadcast(counts), "lang").where(
-        (place * F.col("count") < per_language * float(1 << 30)) | (place == F.col("first")))
+        F.count("*").alias("count"), F.min(place).alias("first")).toArrow()
+    share = min(per_language, sample // max(1, counts.num_rows))
+    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang").where(
+        (place * F.col("count") < share * float(1 << 30)) | (place == F.col("first")))
     return [(r.lang, r.text) for r in drawn.select("lang", "text").distinct().collect()]
 
 
@@ -79,20 +82,24 @@ def train(rows: list[tuple[str, str]], epochs: int = 5, rate: float = 2.0, lost:
 
     A fifth of the rows is set aside: it fixes how sharp the probabilities are, and the score
     under which a text is rejected. At most the share ``lost`` of right answers falls under
-    that score, which never exceeds one half.
+    that score, which never exceeds one half. Rows of a language with no others are not set aside.
     """
     rows = sorted((lang, text) for lang, text in rows if has_letter(text))
     if not rows:
         return None
     languages = sorted({lang for lang, _ in rows})
+    numbers = {lang: n for n, lang in enumerate(languages)}
     random = np.random.default_rng(0)
     samples = []
     for lang, text in rows:
         buckets, counts = np.unique(np.concatenate(subwords(text)), return_counts=True)
-        samples.append((languages.index(lang), buckets, (counts / counts.sum()).astype(np.float32)[:, None]))
+        samples.append((numbers[lang], buckets, (counts / counts.sum()).astype(np.float32)[:, None]))
     order = random.permutation(len(samples))
-    aside = order[: len(order) // 5]
     learnt = order[len(order) // 5 :]
+    taught = {samples[i][0] for i in learnt}
+    alone = np.array([samples[i][0] not in taught for i in order[: len(order) // 5]], dtype=bool)
+    aside = order[: len(order) // 5][~alone]
+    learnt = np.concatenate([learnt, order[: len(order) // 5][alone]])
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSION)).astype(np.float32)
     weights = random.normal(0, 0.5, (DIMENSION, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
@@ -107,25 +114,34 @@ def train(rows: list[tuple[str, str]], epochs: int = 5, rate: float = 2.0, lost:
             weights -= 0.1 * step * np.outer(mean, error)
             bias -= 0.01 * step * error
             embeddings[buckets] -= 10 * step * share * back
-    scores = embeddings @ weights
-    tried = [((scores[b] * s).sum(axis=0) + bias, truth) for truth, b, s in (samples[i] for i in aside)]
-    loss = {k: -sum(np.log(softmax(k * x)[y] + 1e-12) for x, y in tried) for k in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0, 8.0)}
+    if len(languages) < DIMENSION:  # scores of few languages are shorter than the embeddings
+        embeddings, weights = embeddings @ weights, np.eye(len(languages), dtype=np.float32)
+    sharpnesses = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0, 8.0)
+    loss, tops = dict.fromkeys(sharpnesses, 0.0), []
+    for truth, buckets, share in (samples[i] for i in aside):
+        scores = (embeddings[buckets] * share).sum(axis=0) @ weights + bias
+        chances = {k: softmax(k * scores) for k in sharpnesses}
+        for k in sharpnesses:
+            loss[k] -= np.log(chances[k][truth] + 1e-12)
+        if scores.argmax() == truth:
+            tops.append({k: chances[k].max() for k in sharpnesses})
     sharpness = min(loss, key=loss.get)
-    right = [softmax(sharpness * x).max() for x, y in tried if x.argmax() == y]
-    return LanguageModel(languages, scores, bias, sharpness, min(0.5, float(np.quantile(right, lost))) if right else 0.0)
+    right = [top[sharpness] for top in tops]
+    return LanguageModel(languages, embeddings, weights, bias, sharpness, min(0.5, float(np.quantile(right, lost))) if right else 0.0)
 
 
 def language_predictor(docs: DataFrame, usable: Column, text_col: str = "text", lang_col: str = "lang",
-                       per_language: int = 600, languages: int = 200) -> Callable[[Column | str], Column]:
+                       per_language: int = 600, sample: int = 120_000) -> Callable[[Column | str], Column]:
     """Learn languages from the rows that ``usable`` admits; return a function of a text column.
 
     Its result is a struct: ``lang_pred``, ``score`` (0 to 1) and ``accepted``. The whole text
     counts. Null texts, texts without a letter, and all texts if nothing could be learnt, give
     ``und`` with score 0, not accepted. The sample that the driver learns from holds about
-    ``per_language`` distinct texts for each of ``languages`` languages.
+    ``per_language`` distinct texts of every language, or fewer of each where these would be more
+    than ``sample``.
     """
     short_batches(docs.sparkSession)
-    model = train(training_rows(docs, usable, text_col, lang_col, per_language, languages))
+    model = train(training_rows(docs, usable, text_col, lang_col, per_language, sample))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("lang_pred string, score double, accepted boolean")

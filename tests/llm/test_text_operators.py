@@ -167,6 +167,17 @@ def test_copies_do_not_crowd_out_the_other_texts_of_a_language(spark):
     assert len(drawn) == len(set(drawn)) and Counter(lang for lang, _ in drawn)["de"] == 41
 
 
+def test_every_labelled_language_is_learnt(spark):
+    cyrillic = str.maketrans("abcdefghij", "абвгдежзик")
+    rows = [(f"l{i % 210}", sentence(9, i)) for i in range(210 * 22)] + [("rare", sentence(9, i).translate(cyrillic)) for i in range(5)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    drawn = Counter(lang for lang, _ in training_rows(docs, F.lit(True), "text", "lang", 600, 900))
+    assert len(drawn) == 211 and 600 < drawn.total() < 1300
+    unseen = spark.createDataFrame([(sentence(9, 9000 + i).translate(cyrillic),) for i in range(20)], "text string")
+    predict = language_predictor(docs, F.lit(True))
+    assert {r[0] for r in unseen.select(predict("text")["lang_pred"]).collect()} == {"rare"}
+
+
 def test_texts_without_letters_have_no_language(documents, texts, no_documents):
     predict = language_predictor(documents, F.lit(True))
     got = documents.select("text", predict("text").alias("p")).select("text", "p.*").collect()
