@@ -10,9 +10,11 @@ tokenizer over the whole text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +30,14 @@ from cinesync.llm.arrow import short_batches, slices, utf8_lists, windows_hash
 CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 16 << 20
 CACHE_BYTES = 16 << 20
-CACHE_WORDS = 100_000
 BATCH_BYTES = 1 << 20
+# How a byte-level vocabulary splits text into words. Runs are matched without a way back, so
+# that long ones need no stack; only white space before a word needs one.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+LONG_SPACE = re.compile(r"\s{50000}")
 # A space before a character that is no white space always starts a new word of a byte-level
 # vocabulary, so text can be cut there without changing a token.
 WORD_START = re.compile(rb" (?=[!-~\xc3-\xdf\xe4-\xf4])")
-WORD_EDGE = re.compile(b"(?=" + WORD_START.pattern + b")")
 MARGIN = 2
 
 
@@ -45,53 +49,74 @@ class Chunk(NamedTuple):
     tail: tuple[int, int, bytes] | None
 
 
-class ChunkEncoder:
-    """Encodes texts by chunks with one tokenizer, keeping the chunks it has met."""
+class Vocabulary:
+    """A tokenizer file as the tasks use it, kept by each Python worker for all its tasks."""
 
-    def __init__(self, tokenizer_json: str, shared: dict[bytes, bytes] | None = None, chunk_bytes: int = CHUNK_BYTES):
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.special = {token.content.encode(): number for number, token in special.items()}
+        # Byte-level vocabularies write each byte as one printable character.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        self.byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        self.tokens = np.array([special[i].content.encode() if i in special else self.bytes_of(self.tokenizer.id_to_token(i) or "")
+                                for i in range(self.tokenizer.get_vocab_size())], dtype=object)
+        self.token_bytes = np.array([len(token) for token in self.tokens], dtype=np.int64)
+        self.ranked = self.ranked_pairs(json.loads(tokenizer_json))
+
+    def bytes_of(self, token: str) -> bytes:
+        return bytes(self.byte_of[c] for c in token)
+
+    def ranked_pairs(self, settings: dict):
+        """A quicker encoder with the same ids, where the file is plain byte-level BPE with ids in the order of its merges."""
+        import tiktoken
+
+        split, model = settings["pre_tokenizer"] or {}, settings["model"]
+        merged = [self.bytes_of("".join(m.split(" ") if isinstance(m, str) else m)) for m in model.get("merges", ())]
+        ranks = {token: i for i, token in enumerate(self.tokens) if token and token not in self.special}
+        numbers = [ranks.get(token) for token in merged]
+        plain = (model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                 and not split["add_prefix_space"] and not settings["normalizer"] and not model.get("dropout")
+                 and not model.get("ignore_merges") and None not in numbers and numbers == sorted(set(numbers))
+                 and len(ranks) == len(merged) + 256)
+        special = {content.decode(): number for content, number in self.special.items()}
+        return tiktoken.Encoding("text", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special) if plain else None
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit integers; strings of special tokens become those tokens."""
+        if self.ranked and not LONG_SPACE.search(text):
+            return self.ranked.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def vocabulary(tokenizer_json: str) -> Vocabulary:
+    return Vocabulary(tokenizer_json)
+
+
+class ChunkEncoder:
+    """Encodes texts by chunks with one tokenizer, keeping the chunks it has met."""
+
+    def __init__(self, tokenizer_json: str, shared: dict[bytes, bytes] | None = None, chunk_bytes: int = CHUNK_BYTES):
+        self.vocabulary = vocabulary(tokenizer_json)
         self.chunk_bytes = chunk_bytes
-        special = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = special
-        self.special_pattern = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) or b"(?!)")
-        size = self.tokenizer.get_vocab_size()
-        self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], dtype=np.int64)
+        self.special = self.vocabulary.special
+        self.special_pattern = re.compile(b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or b"(?!)")
+        self.token_bytes = self.vocabulary.token_bytes
         self.shared = {piece: self.chunk(piece, ids) for piece, ids in (shared or {}).items()}
-        self.words: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, Chunk] = {}
         self.joins: dict[bytes, bytes] = {}
         self.held = 0
 
     def encode_plain(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, encoded on its own, as little-endian unsigned 32-bit integers."""
-        if len(self.words) > CACHE_WORDS:
-            self.words = {}
-        split = [WORD_EDGE.split(piece) for piece in pieces]
-        self.learn_words({word for words in split for word in words} - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def learn_words(self, new: set[bytes]) -> None:
-        """Encode words that are not known yet, many in one go where each brings its own space."""
-        spaced = [word for word in new if word[:1] == b" "]
-        alone = [word for word in new if word[:1] != b" "]
-        for part in slices([len(word) for word in spaced], BATCH_BYTES // 8):
-            encoded = self.tokenizer.encode_batch_fast([b"".join(spaced[part]).decode()], add_special_tokens=False)
-            ids = np.array(encoded[0].ids, dtype="<u4")
-            ends, borders = np.cumsum(self.token_bytes[ids]), np.cumsum([len(word) for word in spaced[part]])
-            at = np.searchsorted(ends, borders)
-            if not np.array_equal(ends[at], borders):
-                alone += spaced[part]
-                continue
-            packed, last = ids.tobytes(), (4 * at + 4).tolist()
-            self.words.update((word, packed[a:b]) for word, a, b in zip(spaced[part], [0, *last], last))
-        for part in slices([len(word) for word in alone], BATCH_BYTES // 8):
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in alone[part]], add_special_tokens=False)
-            self.words.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(alone[part], encoded))
+        return [self.vocabulary.encode(piece.decode()) for piece in pieces]
 
     def chunk(self, piece: bytes, ids: bytes) -> Chunk:
         """Mark the words at both ends of an encoded chunk on which a join has to agree."""
@@ -183,6 +208,7 @@ def shared_chunks(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: s
 
     The result holds at most ``dictionary_bytes`` of text: chunks longer than four times the
     usual size stay out, and the number of chunks is bounded to match. Only hashes are shuffled.
+    Chunks are looked up by the number of their document, so texts whose id is none give no chunks.
     """
     longest = 4 * chunk_bytes
 
@@ -201,13 +227,13 @@ def shared_chunks(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: s
             yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64())} | {
                 name: pa.array([r[i] for r in rows], pa.int64()) for i, name in enumerate(("n", "doc", "at", "size"))})
 
-    keys = (docs.select(F.col(id_col).cast("long"), text_col)
+    keys = (docs.select(F.col(id_col).try_cast("long"), text_col)
             .mapInArrow(count, "key long, n long, doc long, at long, size long")
             .groupBy("key").agg(F.sum("n").alias("n"), F.min(F.struct("doc", "at", "size")).alias("place"))
             .where("n > 2").orderBy(F.desc(F.col("n") * F.col("place.size")), "key")
             .limit(dictionary_bytes // longest).select("place.*"))
     # The list is bounded by its limit, so it can meet the documents where they lie.
-    spans = docs.select(F.col(id_col).cast("long").alias("doc"), F.encode(text_col, "UTF-8").alias("bytes")).join(
+    spans = docs.select(F.col(id_col).try_cast("long").alias("doc"), F.encode(text_col, "UTF-8").alias("bytes")).join(
         F.broadcast(keys), "doc").select(F.expr("substring(bytes, cast(at + 1 as int), cast(size as int))").alias("piece"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,22 +294,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     return source.mapInArrow(encode, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, ids binary")
 
 
-def token_table(tokenizer_json: str) -> np.ndarray:
-    """The bytes of every token. Byte-level vocabularies write each byte as one printable character."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = tokenizer.get_added_tokens_decoder()
-    return np.array([special[i].content.encode() if i in special else bytes(byte_of[c] for c in tokenizer.id_to_token(i) or "")
-                     for i in range(tokenizer.get_vocab_size())], dtype=object)
-
-
 def decode_ids(ids: Column, tokenizer_path: str) -> Column:
     """The text of packed ids, special tokens included; null gives an empty text."""
-    table = token_table(read_tokenizer(tokenizer_path))
+    table = vocabulary(read_tokenizer(tokenizer_path)).tokens
 
     @pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:

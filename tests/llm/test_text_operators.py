@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cinesync.llm.bpe import ChunkEncoder, decode_ids, encode_documents, read_tokenizer
+from cinesync.llm.bpe import ChunkEncoder, decode_ids, encode_documents, read_tokenizer, vocabulary
 from cinesync.llm.components import connected_components
 from cinesync.llm.decontamination import benchmark_finder, hit_words, is_contaminated, phrases_of, search_texts
 from cinesync.llm.language import UNDETERMINED, language_predictor, training_rows
@@ -38,6 +38,24 @@ def test_ids_equal_those_of_the_tokenizer_and_decode_to_the_text(documents, text
         assert Counter((r.doc_id, bytes(r.ids), r.text) for r in got) == want
 
 
+def test_words_are_split_as_the_tokenizer_splits_them(tokenizer_file):
+    """Every character between others, random mixes of odd ones, and runs too long for a quick split."""
+    encoder = vocabulary(read_tokenizer(tokenizer_file))
+    assert encoder.ranked
+    chance, odd = random.Random(1), "ab \n\t'.,1é中\u3000\xa0\x85\x1csStT re"
+    mixes = ["".join(chance.choices(odd, k=chance.randint(0, 30))) for _ in range(20_000)]
+    around = [f"a{c}b {c}1 {c}{c} {c}.  {c}\n" for c in map(chr, range(0x3100))]
+    runs = ["\n" * 120_000 + "x", " " * 120_000, "a" * 120_000, "." * 120_000]
+    texts = [*mixes, *around, *runs]
+    for text, plain in zip(texts, encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        assert encoder.encode(text) == np.array(plain.ids, dtype="<u4").tobytes()
+
+
+def test_ids_of_documents_may_be_text(spark, tokenizer_file):
+    rows = spark.createDataFrame([("a", sentence(900, 6)), ("7", sentence(900, 6)), (None, "x")], "doc_id string, text string")
+    assert {r.doc_id: len(r.ids) > 0 for r in encode_documents(rows, tokenizer_file).collect()} == {"a": True, "7": True, None: True}
+
+
 def test_encoding_an_empty_table_gives_no_rows(no_documents, tokenizer_file):
     assert encode_documents(no_documents, tokenizer_file).count() == 0
 
