@@ -12,7 +12,9 @@ from cinesync.llm.decontamination import benchmark_finder, hit_words, is_contami
 from cinesync.llm.embedding_links import near_duplicate_vectors
 from cinesync.llm.html_text import extract_main_text
 from cinesync.llm.language import language_predictor
+from cinesync.llm.packing import pack_documents
 from cinesync.llm.quality import with_quality
+from cinesync.llm.ranked_search import rank_documents
 from cinesync.llm.sharding import shard_documents
 from cinesync.llm.simhash import near_duplicates
 from cinesync.llm.warc import page_of, read_archives, sha1_base32, write_archives
@@ -98,3 +100,18 @@ def archived_pages(spark: SparkSession, root: str, out: str | None = None) -> Da
         page_of(F.col("record_id")).alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(sha1_base32(F.col("payload")), "payload_digest").alias("payload_digest"), "record_type",
         page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences; one row per piece, with where it comes from and where it went."""
+    packed = pack_documents(table(spark, root, "documents"), tokenizer or tokenizer_path())
+    before = F.aggregate(F.slice("pieces", 1, F.col("at")), F.lit(0).cast("long"), lambda total, piece: total + piece["length"])
+    ids = F.expr("substring(ids, cast(4 * offset + 1 as int), cast(4 * piece.length as int))")
+    return (packed.select("*", F.posexplode("pieces").alias("at", "piece")).withColumn("offset", before).select(
+        F.col("piece.document").alias("doc_id"), "piece.start", "piece.length", F.crc32(ids).alias("ids_crc32"),
+        F.col("piece.tokens").alias("doc_tokens"), "sequence_id", "offset"))
+
+
+def benchmark_search(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The documents that resemble each benchmark item most."""
+    return rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k)
