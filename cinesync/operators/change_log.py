@@ -46,6 +46,15 @@ def touched_films(changed: DataFrame, cat: Catalogue, small_side: bool = False)
     return found.join(cat.film_work.select(F.col("id").alias("film_id")), "film_id", "left_semi")
 
 
+def film_links(cat: Catalogue) -> DataFrame:
+    """(entity, id, film_id): each existing film with every row that touches it, once whatever the number of roles."""
+    films = cat.film_work.select(F.col("id").alias("film_id"))
+    linked = [links.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), F.col("film_work_id").alias("film_id")).distinct()
+              for entity, links, key in (("genre", cat.genre_film_work, "genre_id"), ("person", cat.person_film_work, "person_id"))]
+    own = films.select(F.lit("film_work").alias("entity"), F.col("film_id").alias("id"), "film_id")
+    return linked[0].unionByName(linked[1]).join(films, "film_id", "left_semi").select(own.columns).unionByName(own)
+
+
 def late_changes(records: DataFrame, start: dict[str, dt.datetime] | None = None) -> DataFrame:
     """Records a polling sync misses: their stamp is not after the mark already reached,
     per entity, by records logged strictly earlier. ``start`` holds the marks that earlier

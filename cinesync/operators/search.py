@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinesync.functions.text import analyse_tokens, explode_tokens
 from cinesync.operators.joins import broadcast_if_small
+from cinesync.schemas import RANKED_FIELDS
 
 
 def query_terms(requests: DataFrame) -> DataFrame:
@@ -93,19 +94,18 @@ def film_search(requests: DataFrame, docs: DataFrame, term_table: DataFrame) ->
         .where(F.col("met") == F.col("needed")).select("query_id", "id", F.col("matched_terms").cast("long"))
 
 
-# Fields whose terms count towards relevance; the nested names repeat those of the name lists.
-RANKED_FIELDS = ("title", "description", "director", "actors_names", "writers_names")
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
-def ranked(found: DataFrame, terms: DataFrame, term_table: DataFrame, k: int) -> DataFrame:
+def ranked(found: DataFrame, terms: DataFrame, term_table: DataFrame, k: int, lengths: DataFrame | None = None) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` most relevant films of each request.
 
     Relevance is BM25 over all ranked fields together: rare terms weigh more, repeated ones
-    saturate, and long documents need more of them. Equal scores are ordered by id.
+    saturate, and long documents need more of them. Equal scores are ordered by id. With
+    ``lengths``, the number of terms of each film, ``term_table`` need only hold the requested terms.
     """
-    held = term_table.where(F.col("field").isin(list(RANKED_FIELDS))).groupBy("id", "term").agg(F.sum("occurrences").alias("f"))
-    lengths = held.groupBy("id").agg(F.sum("f").alias("length"))
+    held = term_table.where(F.col("field").isin(RANKED_FIELDS)).groupBy("id", "term").agg(F.sum("occurrences").alias("f"))
+    lengths = held.groupBy("id").agg(F.sum("f").alias("length")) if lengths is None else lengths.where("length > 0")
     films, mean = lengths.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1.0))).first()
     wanted = broadcast_if_small(terms.select("query_id", "term").distinct())
     asked = held.join(broadcast_if_small(terms.select("term").distinct()), "term")

@@ -12,7 +12,7 @@ from cinesync.operators.marks import newest_stamp
 from cinesync.operators.ordering import bounded_batches, top_k
 from cinesync.plans.common import materialise, work_dir
 from cinesync.sources.catalogue import read_catalogue, read_table
-from cinesync.sources.tables import DEFAULT_BUCKETS, KeyedTable, MarkTable
+from cinesync.sources.tables import KeyedTable, MarkTable
 
 FILM_FEED_MARK = "2026-06-01 00:00:00"
 GENRE_FEED_MARK = "2026-01-01 00:00:00"
@@ -20,17 +20,22 @@ PERSON_FEED_MARK = "2026-09-01 00:00:00"
 BATCH_SIZE = 100
 
 
-def document_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def document_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The keyed document table stored in ``folder``/documents."""
-    return KeyedTable(spark, f"{folder}/documents", schemas.DOCUMENT, "id", buckets)
+    return KeyedTable(spark, f"{folder}/documents", schemas.DOCUMENT, "id")
 
 
-def full_document_build(spark: SparkSession, root: str, out: str | None = None,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Build every film's document, upsert them into the document table and save marks.
+def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in ``folder`` as of the last cycle that saved its marks."""
+    return document_table(spark, folder).read(MarkTable(spark, f"{folder}/sync_marks").span())
+
+
+def full_document_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build every film's document, write them as a cycle of the document table and save marks.
 
     The marks appended are the newest updated_at of films, genres and people, so a sync
-    that follows the build starts where the build's data ends.
+    that follows the build starts where the build's data ends. Readers of the table leave out
+    all cycles before the latest full build.
     """
     folder = work_dir(spark, out, "full_document_build")
     cat = read_catalogue(spark, root)
@@ -41,10 +46,12 @@ def full_document_build(spark: SparkSession, root: str, out: str | None = None,
                                              F.col("newest").alias("high_water")),
               newest_stamp(cat.person).select(F.lit(schemas.PERSON_MARK).alias("source_key"),
                                               F.col("newest").alias("high_water"))]
-    taken = materialise(spark, stamps[0].unionByName(stamps[1]).unionByName(stamps[2]),
+    full = spark.createDataFrame([(schemas.FULL_BUILD_MARK, None)], "source_key string, high_water timestamp")
+    taken = materialise(spark, stamps[0].unionByName(stamps[1]).unionByName(stamps[2]).unionByName(full),
                         f"{folder}/_marks_taken")
-    written = document_table(spark, folder, buckets).upsert(documents.build_documents(cat))
-    marks.append(taken)
+    cycle = marks.next_run_id()
+    written = document_table(spark, folder).write(documents.build_documents(cat), cycle)
+    marks.append(taken, cycle)
     return written
 
 
@@ -56,12 +63,12 @@ def document_lookup(spark: SparkSession, root: str, ids: list[str | None] | None
     default ids are the smallest and the largest film id and one that does not exist.
     """
     folder = work_dir(spark, out, "document_lookup")
-    table = document_table(spark, folder)
-    if not table.exists():
+    table, marks = document_table(spark, folder), MarkTable(spark, f"{folder}/sync_marks")
+    if not table.cycles(marks.span()):
         full_document_build(spark, root, folder)
     if ids is None:
         ids = [*read_table(spark, root, "film_work").agg(F.min("id"), F.max("id")).first(), "no-such-id"]
-    return table.lookup(ids)
+    return table.lookup(ids, marks.span())
 
 
 def film_documents_all(spark: SparkSession, root: str) -> DataFrame:

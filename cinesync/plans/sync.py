@@ -2,8 +2,8 @@
 
 A cycle reads its marks first, then fixes an upper bound per source (the newest stamp
 present when the cycle starts) and processes the changes in (mark, upper]. Documents are
-upserted before the marks are appended, so a failure in between only repeats work on the
-next run: the upsert replaces whole documents by id, so a replay changes nothing.
+written before the marks are appended, and count once these are saved, so a failure in between
+only repeats work on the next run. A cycle that finds no film writes no documents.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from cinesync.operators.marks import resolved_marks
 from cinesync.plans.common import materialise, work_dir
 from cinesync.plans.documents import FILM_FEED_MARK, document_table
 from cinesync.sources.catalogue import Catalogue, read_catalogue, read_table, table_path
-from cinesync.sources.tables import DEFAULT_BUCKETS, KeyedTable, MarkTable, TermIndex, path_exists
+from cinesync.sources.tables import KeyedTable, MarkTable, Span, TermIndex, path_exists
 
 FEEDS = {"film": schemas.FILM_MARK, "genre": schemas.GENRE_MARK, "person": schemas.PERSON_MARK}
 _SOURCE = {"film": "film_work", "genre": "genre", "person": "person"}
@@ -57,15 +57,15 @@ def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
     return ids.join(cat.film_work.select("id"), "id", "left_semi")
 
 
-def index_terms(index: TermIndex, docs: DataFrame) -> None:
-    """Let the index hold the terms of ``docs`` as they are now."""
-    index.replace(docs, text.term_table(text.corpus_tokens(docs), ["id", "field"]))
+def index_terms(index: TermIndex, docs: DataFrame, cycle: int, removed: DataFrame | None = None) -> None:
+    """Let the index hold the terms of ``docs`` as they are in ``cycle``."""
+    index.write(docs, text.term_table(text.corpus_tokens(docs), ["id", "field"]), cycle, removed)
 
 
 def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable,
          feeds: tuple[str, ...] = ("film", "genre", "person"), index: TermIndex | None = None) -> DataFrame:
     """One cycle over ``feeds``: each film touched is rebuilt once from the full tables,
-    all documents go in one upsert, then every feed's new mark goes in one append.
+    all documents go in one write, then every feed's new mark goes in one append.
 
     The terms of the documents written are replaced in ``index`` before the marks are saved, so
     a cycle that dies in between is repeated for both tables.
@@ -73,31 +73,33 @@ def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable
     Genres and people without a saved mark select nothing and stay without one, as
     ``load_metrics`` and ``high_water`` report it; a service starts them (``start_marks``).
     """
-    saved = resolved_marks(marks.read())
+    saved, cycle = resolved_marks(marks.read()), marks.next_run_id()
     uppers = _uppers(cat)
     ids = None
     for feed in feeds:
         part = touched_film_ids(cat, feed, saved[FEEDS[feed]], uppers[feed])
         ids = part if ids is None else ids.unionByName(part)
-    film_ids = ids.distinct()
-    written = docs.upsert(documents.build_documents(cat, film_ids))
-    if index:
-        index_terms(index, written)
-    new_marks = []
+    film_ids = materialise(spark, ids.distinct(), f"{docs.path}-touched")
+    written = docs.empty()
+    # An earlier attempt at this cycle may have left documents, which have to go.
+    if not film_ids.isEmpty() or cycle in docs.cycles():
+        written = docs.write(documents.build_documents(cat, film_ids), cycle)
+        if index:
+            index_terms(index, written, cycle)
+    new_marks = [(schemas.INDEXED_MARK, None)] if index else []
     for feed in feeds:
         old, upper = saved[FEEDS[feed]], uppers[feed]
         mark = max(old, upper) if old is not None and upper is not None else old
         new_marks.append((FEEDS[feed], mark))
-    marks.append(spark.createDataFrame(new_marks, "source_key string, high_water timestamp"))
+    marks.append(spark.createDataFrame(new_marks, "source_key string, high_water timestamp"), cycle)
     return written
 
 
-def _sync_job(spark: SparkSession, root: str, out: str | None, feeds: tuple[str, ...], job: str,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def _sync_job(spark: SparkSession, root: str, out: str | None, feeds: tuple[str, ...], job: str) -> DataFrame:
     folder = work_dir(spark, out, job)
     cat = read_catalogue(spark, root)
     marks = MarkTable(spark, f"{folder}/sync_marks", read_table(spark, root, "sync_marks"))
-    return sync(spark, cat, document_table(spark, folder, buckets), marks, feeds)
+    return sync(spark, cat, document_table(spark, folder), marks, feeds)
 
 
 def film_change_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -144,6 +146,15 @@ def term_index(spark: SparkSession, state: str) -> TermIndex:
     return TermIndex(spark, f"{state}/terms")
 
 
+def catch_up(index: TermIndex, docs: KeyedTable, marks: MarkTable) -> None:
+    """Index the documents that were written while nobody kept the index in step."""
+    span = marks.span()
+    indexed = marks.read().where(F.col("source_key") == schemas.INDEXED_MARK).agg(F.max("run_id")).first()[0] or 0
+    missed = Span(max(indexed + 1, span.first), span.last)
+    if docs.cycles(missed):
+        index_terms(index, docs.read(missed), span.last, docs.removed(missed))
+
+
 def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps_root: str | None = None,
                      interval_seconds: float = 10.0, cycles: int | None = None, start: dt.datetime | None = None,
                      after_cycle: Callable[[DataFrame], None] | None = None, searchable: bool = False) -> None:
@@ -164,16 +175,13 @@ def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps
         bootstrap_if_empty_job(spark, dumps_root, catalogue_root, marks)
     start_marks(marks, start or dt.datetime.now(dt.timezone.utc))
     index = term_index(spark, state) if searchable else None
-    if index and index.read().isEmpty() and docs.manifest().parts:  # documents from before the service was searchable
-        index_terms(index, docs.read())
+    if index:
+        catch_up(index, docs, marks)
     done = 0
     while cycles is None or done < cycles:
         written = sync(spark, read_catalogue(spark, catalogue_root), docs, marks, index=index)
         if after_cycle:
             after_cycle(written)
-        docs.compact()
-        if index:
-            index.compact()
         done += 1
         if cycles is None or done < cycles:
             time.sleep(interval_seconds)
@@ -204,14 +212,18 @@ def upsert_documents(spark: SparkSession, root: str, mark: str = FILM_FEED_MARK,
     """
     folder = work_dir(spark, out, "upsert_documents")
     cat = read_catalogue(spark, root)
-    store = KeyedTable(spark, f"{folder}/store", STORE_SCHEMA, "doc_id")
-    if not store.exists():
-        store.upsert(payloads.latest_per_doc(read_table(spark, root, "doc_payloads")).select("doc_id", "body"))
+    store, runs = KeyedTable(spark, f"{folder}/store", STORE_SCHEMA, "doc_id"), MarkTable(spark, f"{folder}/store_runs")
+    done = spark.createDataFrame([("store", None)], "source_key string, high_water timestamp")
+    if not runs.span().last:
+        store.write(payloads.latest_per_doc(read_table(spark, root, "doc_payloads")).select("doc_id", "body"), 1)
+        runs.append(done, 1)
     changed = cat.film_work.where(F.col("updated_at") > utc(mark)).select("id")
     fresh = documents.build_documents(cat, changed)
-    written = store.upsert(fresh.select(F.col("id").alias("doc_id"), documents.document_json(fresh).alias("body")))
+    run = runs.next_run_id()
+    written = store.write(fresh.select(F.col("id").alias("doc_id"), documents.document_json(fresh).alias("body")), run)
+    runs.append(done, run)
     new_ids = written.select("doc_id").withColumn("_new", F.lit(True))
-    merged = store.read().join(new_ids, "doc_id", "left")
+    merged = store.read(runs.span()).join(new_ids, "doc_id", "left")
     return merged.select("doc_id", "body",
                          F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("kept")).alias("origin"))
 

@@ -78,10 +78,16 @@ DOCUMENT = StructType([
 DOCUMENT_FIELDS = [f.name for f in DOCUMENT.fields]
 # How often each search term occurs in each text field of a document.
 TERMS = StructType([StructField("id", S), StructField("field", S), StructField("term", S), StructField("occurrences", LongType())])
+# Fields whose terms count towards relevance; the nested names repeat those of the name lists.
+RANKED_FIELDS = ["title", "description", "director", "actors_names", "writers_names"]
+# How many terms the ranked fields of a document hold together.
+TERM_COUNTS = StructType([StructField("id", S), StructField("length", LongType())])
 NESTED_FIELDS = ["id", "name"]
 
 # Names of the saved high-water marks, one per polled source table.
 FILM_MARK, GENRE_MARK, PERSON_MARK = "max_fw_upd_at", "max_g_upd_at", "max_p_upd_at"
 # Holds the time at which the seeding of an empty catalogue began, until it is complete.
 SEEDING_MARK = "seeding_since"
+# Saved by runs that wrote every document, and by those that kept the term index in step.
+FULL_BUILD_MARK, INDEXED_MARK = "full_build", "indexed"
 MARK_SOURCES = {FILM_MARK: "film_work", GENRE_MARK: "genre", PERSON_MARK: "person"}

@@ -1,209 +1,157 @@
-"""Keyed parquet tables with upsert, and the append-only high-water mark table.
-
-A keyed table is a list of parts, each a folder of rows divided into buckets by the hash of
-their key. An upsert writes its rows as a new part and touches no older one; readers take
-the row of the latest part for each key. What belongs to the table is named by numbered
-manifests, and a write takes effect with the one small file that holds the next manifest.
-A job that dies before that leaves the table as it was, and rerunning an upsert with the
-same rows gives the same table.
+"""Keyed tables written in cycles, and the high-water marks that make a cycle count.
+
+A keyed table is plain Parquet under ``cycle=N/bucket=B``. A cycle writes its rows to a folder of its
+own in overwrite mode and saves its marks afterwards. Readers take the newest row of each key
+among the cycles whose marks are saved, so a cycle that dies leaves the table as it was, and the next
+one, which has the same number, replaces what it left.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from cinesync import schemas
 
-BUCKET = "_bucket"
-PART = "_part"
-# Buckets of a new keyed table; the table keeps the number it was created with. They only
-# serve lookups by key: how many tasks write a part follows from its size.
-DEFAULT_BUCKETS = 64
-# Parts that may gather before a writer merges them.
-MOST_PARTS = 12
+CYCLE, BUCKET, REMOVED = "cycle", "bucket", "removed"
+# Lookups read the buckets of their keys. A table keeps this number for good.
+BUCKETS = 64
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+class Span(NamedTuple):
+    """The cycles that count, from the latest full build to the latest saved cycle."""
+
+    first: int
+    last: int
 
 
-class Manifest(NamedTuple):
-    """One state of a keyed table: its version, its bucket count and its parts, oldest first."""
+ALL_CYCLES = Span(0, (1 << 62))
 
-    version: int
-    buckets: int
-    parts: list[str]
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system (local, HDFS or an object store)."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return bool(files.exists(found))
 
 
 class KeyedTable:
-    """A parquet table with one row per key, in buckets of ``pmod(xxhash64(key), buckets)``.
+    """A table with one row per key. Rows are dealt into buckets by ``bucket_by``, usually the key itself."""
 
-    ``buckets`` counts when the table is created; an existing table uses its own number.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, bucket_by: str | None = None):
+        self.spark, self.path, self.schema, self.key, self.bucket_by = spark, path.rstrip("/"), schema, key, bucket_by or key
+        self._stored = StructType([*schema.fields, StructField(REMOVED, BooleanType()), StructField(CYCLE, LongType()),
+                                   StructField(BUCKET, IntegerType())])
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str,
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
-        self._stored_schema = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
-        self._own_parts: set[str] = set()
+    def cycles(self, span: Span = ALL_CYCLES) -> list[int]:
+        """The cycles of ``span`` that have written something, in order."""
+        folder, files = hadoop_path(self.spark, self.path)
+        names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+        numbers = sorted(int(name.removeprefix("cycle=")) for name in names if name.startswith("cycle="))
+        return [n for n in numbers if span.first <= n <= span.last]
 
-    def _fs(self, path: str):
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
-    def manifest(self) -> Manifest | None:
-        """The newest state, or null before the table exists."""
-        fs, folder = self._fs(f"{self.path}/manifests")
-        if not fs.exists(folder):
-            return None
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        versions = [int(name.removesuffix(".json")) for name in names if name.removesuffix(".json").isdigit()]
-        if not versions:
-            return None
-        text = self.spark.read.text(f"{self.path}/manifests/{max(versions):012d}.json", wholetext=True).first()[0]
-        return Manifest(max(versions), **json.loads(text))
-
-    def _commit(self, before: Manifest | None, buckets: int, parts: list[str]) -> None:
-        """Make ``parts`` the table. The next manifest is written aside and renamed, which fails if it exists."""
-        version = before.version + 1 if before else 0
-        fs, target = self._fs(f"{self.path}/manifests/{version:012d}.json")
-        _, draft = self._fs(f"{self.path}/drafts/{uuid.uuid4().hex}")
-        fs.mkdirs(target.getParent())
-        stream = fs.create(draft, False)
-        stream.write(json.dumps({"buckets": buckets, "parts": parts}).encode())
-        stream.close()
-        if fs.exists(target) or not fs.rename(draft, target):
-            raise RuntimeError(f"another writer changed {self.path}; run this write again")
-
-    def exists(self) -> bool:
-        return self.manifest() is not None
-
-    def create_if_absent(self) -> bool:
+    def create_if_absent(self) -> None:
         """Create the empty table when it is missing; an existing table is never altered."""
-        if self.exists():
-            return False
-        self._commit(None, self.buckets, [])
-        return True
-
-    def _open(self) -> Manifest:
-        self.create_if_absent()
-        return self.manifest()
-
-    def _rows(self, state: Manifest, wanted: Column | None = None) -> DataFrame:
-        """The latest row of each key; ``wanted`` narrows every part by bucket and key first."""
-        def part(number: int) -> DataFrame:
-            rows = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/parts/{state.parts[number]}")
-            return (rows if wanted is None else rows.where(wanted)).withColumn(PART, F.lit(number))
-
-        if not state.parts:
-            return self.spark.createDataFrame([], self.schema)
-        if len(state.parts) == 1:
-            return part(0).select(self.schema.names)
-        later = part(1)
-        for number in range(2, len(state.parts)):
-            later = later.unionByName(part(number))
-        newest = later.groupBy(self.key).agg(F.max(PART).alias(PART))
-        replaced = part(0).join(newest.select(self.key), self.key, "left_anti")
-        return replaced.select(self.schema.names).unionByName(
-            later.join(newest, [self.key, PART]).select(self.schema.names))
+        if not path_exists(self.spark, self.path):
+            self.write(self.empty(), 0)
 
-    def read(self) -> DataFrame:
-        return self._rows(self._open())
-
-    def lookup(self, keys: list[str | None]) -> DataFrame:
-        """The rows of the given keys; only the buckets that these keys belong to are read."""
-        known = sorted({key for key in keys if key is not None})
-        state = self._open()
-        if not known:
-            return self._rows(state).limit(0)
-        number = F.pmod(F.xxhash64("key"), F.lit(state.buckets)).cast("int")
-        buckets = {r[0] for r in self.spark.createDataFrame([(key,) for key in known], "key string").select(number).collect()}
-        return self._rows(state, F.col(BUCKET).isin(sorted(buckets)) & F.col(self.key).isin(known))
-
-    def _write_part(self, rows: DataFrame, buckets: int) -> tuple[str, DataFrame]:
-        """Write rows as a part. Rows of a bucket are put together, and large buckets are split."""
-        name = uuid.uuid4().hex
-        placed = rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int"))
-        placed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/parts/{name}")
-        self._own_parts.add(name)
-        return name, self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/parts/{name}").drop(BUCKET)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or wholly replace rows by key; rows with a null key are never written.
-
-        ``rows`` holds each key once. Returns them read back from storage, so callers can
-        report exactly what was written without computing it again.
+    def write(self, rows: DataFrame, cycle: int, removed: DataFrame | None = None) -> DataFrame:
+        """Let ``rows`` replace those with the same keys as of ``cycle``, and drop the keys in ``removed``.
+
+        ``rows`` holds each key once, unless the table is dealt by another column; rows without a key
+        are never written. Returns them as stored, so callers need not compute them again.
         """
-        state = self._open()
-        fresh = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).where(F.col(self.key).isNotNull())
-        name, written = self._write_part(fresh, state.buckets)
-        if not written.isEmpty():
-            self._commit(state, state.buckets, [*state.parts, name])
-        return written
-
-    def compact(self, most_parts: int = MOST_PARTS) -> bool:
-        """Merge all parts into one if there are more than ``most_parts``.
-
-        Parts that this object wrote and that the merge replaces are deleted, so DataFrames
-        read from the table before are no longer valid.
+        placed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(False).alias(REMOVED))
+        if removed is not None:
+            placed = placed.unionByName(removed.select(self.key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+        placed = placed.where(F.col(self.key).isNotNull()).withColumn(BUCKET, self._bucket(F.col(self.bucket_by)))
+        # Rows of a bucket are put together, large buckets are split, and keys are in order for lookups.
+        (placed.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, self.bucket_by)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/cycle={cycle}"))
+        return self._rows([cycle]).where(~F.col(REMOVED)).select(self.schema.names)
+
+    def _bucket(self, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
+
+    def _rows(self, cycles: list[int]) -> DataFrame:
+        paths = [f"{self.path}/cycle={n}" for n in cycles]
+        return self.spark.read.schema(self._stored).option("basePath", self.path).parquet(*paths)
+
+    def newest(self, rows: DataFrame, span: Span = ALL_CYCLES) -> DataFrame:
+        """Those ``rows``, with a key and a cycle, whose key this table did not write again later.
+
+        Only keys of cycles after the first can replace others, so a table that was built whole is not shuffled.
         """
-        state = self._open()
-        if len(state.parts) <= most_parts:
-            return False
-        name, _ = self._write_part(self._rows(state), state.buckets)
-        self._commit(state, state.buckets, [name])
-        for part in self._own_parts.intersection(state.parts):
-            fs, folder = self._fs(f"{self.path}/parts/{part}")
-            fs.delete(folder, True)
-            self._own_parts.remove(part)
-        return True
-
-
-class TermIndex(KeyedTable):
-    """The terms of documents, in buckets of their term, so ``lookup`` reads only those of the terms asked for.
-
-    Writing a document again replaces all its terms. Each part also holds one row without a term
-    for every document that it was written for, also for those that have no terms left.
+        later = self.cycles(span)[1:]
+        if not later:
+            return rows
+        written = self._rows(later).groupBy(F.col(self.key).alias("_key")).agg(F.max(CYCLE).alias("_newest"))
+        return rows.join(written, (F.col(self.key) == F.col("_key")) & (F.col(CYCLE) < F.col("_newest")), "left_anti")
+
+    def read(self, span: Span = ALL_CYCLES) -> DataFrame:
+        """The newest row of each key."""
+        cycles = self.cycles(span)
+        if not cycles:
+            return self.empty()
+        return self.newest(self._rows(cycles), span).where(~F.col(REMOVED)).select(self.schema.names)
+
+    def removed(self, span: Span = ALL_CYCLES) -> DataFrame:
+        """The keys whose newest row says that they are gone."""
+        cycles = self.cycles(span)
+        return self.newest(self._rows(cycles), span).where(REMOVED).select(self.key) if cycles else self.empty().select(self.key)
+
+    def held(self, values: list[str | None], span: Span = ALL_CYCLES) -> DataFrame | None:
+        """Stored rows, with their cycles, whose ``bucket_by`` is among ``values``; only the buckets of these are read."""
+        known, cycles = sorted({value for value in values if value is not None}), self.cycles(span)
+        if not known or not cycles:
+            return None
+        wanted = self.spark.createDataFrame([(value,) for value in known], StructType([StructField("value", StringType())]))
+        buckets = sorted({row[0] for row in wanted.select(self._bucket(F.col("value"))).collect()})
+        return self._rows(cycles).where(F.col(BUCKET).isin(buckets) & F.col(self.bucket_by).isin(known))
+
+    def lookup(self, keys: list[str | None], span: Span = ALL_CYCLES) -> DataFrame:
+        """The rows of the given keys, read from their buckets only."""
+        rows = self.held(keys, span)
+        return self.empty() if rows is None else self.newest(rows, span).where(~F.col(REMOVED)).select(self.schema.names)
+
+
+class TermIndex:
+    """The terms of stored documents, in buckets of the term, and how many terms each document has.
+
+    Writing a document again replaces all its terms; the table of lengths, which has a row for
+    every document written, tells which terms are the newest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, path, schemas.TERMS, "term", buckets)
-
-    def _rows(self, state: Manifest, wanted: Column | None = None) -> DataFrame:
-        """The terms of each document's latest part. Only parts after the first can replace another."""
-        if not state.parts:
-            return self.spark.createDataFrame([], self.schema)
-        no_term = F.pmod(F.xxhash64(F.lit(None).cast("string")), F.lit(state.buckets)).cast("int")
-        held, rewritten = None, None
-        for number, name in enumerate(state.parts):
-            stored = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/parts/{name}").withColumn(PART, F.lit(number))
-            terms = stored.where(F.col("term").isNotNull() if wanted is None else wanted)
-            held = terms if held is None else held.unionByName(terms)
-            if number:
-                documents = stored.where((F.col(BUCKET) == no_term) & F.col("term").isNull()).select("id", PART)
-                rewritten = documents if rewritten is None else rewritten.unionByName(documents)
-        if rewritten is None:
-            return held.select(self.schema.names)
-        newest = rewritten.groupBy("id").agg(F.max(PART).alias("newest"))
-        return held.join(newest, "id", "left").where(F.coalesce("newest", F.lit(0)) == F.col(PART)).select(self.schema.names)
-
-    def replace(self, documents: DataFrame, terms: DataFrame) -> None:
-        """Let ``terms`` be all that the index holds of the ``documents``, which have a column ``id``."""
-        state = self._open()
-        name, written = self._write_part(terms.select(self.schema.names).unionByName(
-            documents.select("id"), allowMissingColumns=True), state.buckets)
-        if not written.isEmpty():
-            self._commit(state, state.buckets, [*state.parts, name])
+    def __init__(self, spark: SparkSession, path: str):
+        self.terms = KeyedTable(spark, f"{path}/terms", schemas.TERMS, "id", "term")
+        self.lengths = KeyedTable(spark, f"{path}/lengths", schemas.TERM_COUNTS, "id")
+
+    def write(self, documents: DataFrame, terms: DataFrame, cycle: int, removed: DataFrame | None = None) -> None:
+        """Let ``terms`` be all that the index holds of the ``documents``, as of ``cycle``."""
+        written = self.terms.write(terms, cycle)
+        ranked = written.where(F.col("field").isin(schemas.RANKED_FIELDS)).groupBy("id").agg(F.sum("occurrences").alias("length"))
+        self.lengths.write(documents.select("id").join(ranked, "id", "left").fillna(0, ["length"]), cycle, removed)
+
+    def read(self, span: Span = ALL_CYCLES) -> DataFrame:
+        cycles = self.terms.cycles(span)
+        if not cycles:
+            return self.terms.empty()
+        return self.lengths.newest(self.terms._rows(cycles), span).select(self.terms.schema.names)
+
+    def lookup(self, terms: list[str | None], span: Span = ALL_CYCLES) -> DataFrame:
+        """Where the given terms occur, read from their buckets only."""
+        rows = self.terms.held(terms, span)
+        return self.terms.empty() if rows is None else self.lengths.newest(rows, span).select(self.terms.schema.names)
 
 
 class MarkTable:
@@ -229,13 +177,18 @@ class MarkTable:
             out = out.unionByName(part)
         return out
 
+    def span(self) -> Span:
+        """The runs whose tables count: since the latest full build."""
+        built = F.max(F.when(F.col("source_key") == schemas.FULL_BUILD_MARK, F.col("run_id")))
+        first, last = self.read().agg(built, F.max("run_id")).first()
+        return Span(first or 0, last or 0)
+
     def next_run_id(self) -> int:
-        last = self.read().agg(F.max("run_id")).first()[0]
-        return 1 if last is None else int(last) + 1
+        return self.span().last + 1
 
-    def append(self, marks: DataFrame) -> int:
+    def append(self, marks: DataFrame, run_id: int | None = None) -> int:
         """Append rows of (source_key, high_water) under one new run_id; returns it."""
-        run_id = self.next_run_id()
+        run_id = run_id or self.next_run_id()
         (marks.select(F.col("source_key").cast("string"), F.col("high_water").cast("timestamp"),
                       F.lit(run_id).cast(LongType()).alias("run_id"))
          .coalesce(1).write.mode("append").parquet(self.path))

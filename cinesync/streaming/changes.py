@@ -2,8 +2,8 @@
 
 Every job reads the change log as a file stream and keeps a checkpoint, so a stopped run
 resumes after its last committed micro-batch. Repeated deliveries are removed by
-streaming deduplication on change_id before any work. Work that fans a change out to
-films runs inside ``foreachBatch``: each micro-batch is a plain DataFrame there, so the
+streaming deduplication on change_id before any work. Totals live in the state store. Documents are
+rebuilt inside ``foreachBatch``: each micro-batch is a plain DataFrame there, so the
 small batch of records is broadcast (behind a counted bound) against the large link
 tables and adaptive execution handles what remains.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cinesync import schemas
 from cinesync.operators import change_log, documents
-from cinesync.plans.common import complete, work_dir
+from cinesync.plans.common import complete, materialise, work_dir
 from cinesync.plans.documents import document_table
 from cinesync.session import shared_dir
 from cinesync.sources.catalogue import read_catalogue, table_path
@@ -93,7 +93,7 @@ def high_water_job(spark: SparkSession, log_path: str, folder: str, watermark: s
 
 
 AFFECTED = StructType([StructField("id", StringType()), StructField("latest_change", TimestampType()),
-                       StructField("changes", LongType()), StructField("last_batch", LongType())])
+                       StructField("changes", LongType())])
 
 
 def affected_films_job(spark: SparkSession, root: str, log_path: str, folder: str,
@@ -101,43 +101,31 @@ def affected_films_job(spark: SparkSession, root: str, log_path: str, folder: st
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per film: newest touching change stamp and the number of distinct touching changes.
 
-    Each batch adds its counts to the stored rows it touches and records its batch id on
-    them; a replayed batch finds its id already there and adds nothing twice.
+    The totals are kept in the streaming state. Each batch writes those that it changed to a folder of
+    its own, which a replay replaces; the newest total of each film is the result. Links are those
+    that the catalogue holds when the job starts.
     """
     table = KeyedTable(spark, f"{folder}/affected", AFFECTED, "id")
     table.create_if_absent()
+    links = materialise(spark, change_log.film_links(read_catalogue(spark, root)), f"{folder}/links")
+    changes = change_log.normalise(distinct_changes(change_stream(spark, log_path, max_files_per_trigger), watermark))
+    totals = changes.join(links, ["entity", "id"]).groupBy("film_id").agg(
+        F.max("updated_at").alias("latest_change"), F.count(F.lit(1)).alias("changes")).withColumnRenamed("film_id", "id")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = change_log.changed_entities(batch).persist()
-        touched = change_log.touched_films(changed, read_catalogue(spark, root), small_side=True)
-        delta = touched.groupBy(F.col("film_id").alias("id")).agg(
-            F.max("updated_at").alias("new_latest"), F.sum("changes").alias("new_changes"))
-        current = table.read().join(delta.select("id"), "id", "left_semi")
-        both = delta.join(current, "id", "left")
-        applied = F.coalesce(F.col("last_batch"), F.lit(-1)) >= F.lit(batch_id)
-        merged = both.select(
-            "id",
-            F.when(applied, F.col("latest_change")).otherwise(F.greatest("latest_change", "new_latest"))
-            .alias("latest_change"),
-            F.when(applied, F.col("changes")).otherwise(F.coalesce("changes", F.lit(0)) + F.col("new_changes"))
-            .cast("long").alias("changes"),
-            F.when(applied, F.col("last_batch")).otherwise(F.lit(batch_id)).cast("long").alias("last_batch"),
-        )
-        table.upsert(merged)
-        changed.unpersist()
-        table.compact()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id + 1)
 
-    stream = distinct_changes(change_stream(spark, log_path, max_files_per_trigger), watermark)
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/_checkpoint_affected")
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish) \
+        .option("checkpointLocation", f"{folder}/_checkpoint_affected")
     _run(writer, trigger_seconds)
-    return table.read().select("id", "latest_change", "changes")
+    return table.read()
 
 
 def continuous_sync_job(spark: SparkSession, root: str, log_path: str, folder: str,
                         trigger_seconds: float | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep documents current: each batch rebuilds the documents of the films its records
-    touch and upserts them by id (a replay writes the same rows). The catalogue under ``root``
+    touch and writes them as a cycle of the document table (a replay replaces it). The catalogue under ``root``
     is read anew in every batch, so films added while the stream runs get their documents."""
     docs = document_table(spark, folder)
     docs.create_if_absent()
@@ -146,9 +134,8 @@ def continuous_sync_job(spark: SparkSession, root: str, log_path: str, folder: s
         cat = read_catalogue(spark, root)
         changed = change_log.changed_entities(batch).persist()
         ids = change_log.touched_films(changed, cat, small_side=True).select(F.col("film_id").alias("id")).distinct()
-        docs.upsert(documents.build_documents(cat, ids))
+        docs.write(documents.build_documents(cat, ids), batch_id + 1)
         changed.unpersist()
-        docs.compact()
 
     stream = change_stream(spark, log_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(rebuild).option("checkpointLocation", f"{folder}/_checkpoint_sync")

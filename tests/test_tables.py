@@ -1,13 +1,13 @@
-"""The keyed table: bucket counts, interrupted writes, lookups and merged parts."""
+"""The keyed table: newest rows, interrupted cycles, removals and lookups. All rows are made up."""
 
 from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cinesync.sources.tables import KeyedTable, TermIndex
+from cinesync import schemas
+from cinesync.sources.tables import KeyedTable, MarkTable, Span, TermIndex
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("value", StringType())])
 
@@ -16,70 +16,69 @@ def rows(spark, **values):
     return spark.createDataFrame(list(values.items()), SCHEMA)
 
 
-def held(table: KeyedTable) -> dict:
-    found = table.read().collect()
+def held(frame) -> dict:
+    found = frame.collect()
     assert len(found) == len({r.id for r in found})
     return {r.id: r.value for r in found}
 
 
-def test_a_table_keeps_the_bucket_count_it_was_created_with(spark, scratch):
-    KeyedTable(spark, f"{scratch}/t", SCHEMA, "id", buckets=3).upsert(rows(spark, **{f"k{i}": "old" for i in range(40)}))
+def test_the_newest_row_of_each_key_counts(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id")
-    table.upsert(rows(spark, k1="new", k99="new"))
-    assert held(table) == {f"k{i}": "old" for i in range(40)} | {"k1": "new", "k99": "new"}
-    assert table.manifest().buckets == 3
-    assert {r.id: r.value for r in table.lookup(["k1", "k2", "k1", None, "K2", "none"]).collect()} == {"k1": "new", "k2": "old"}
-
-
-def test_a_write_that_dies_before_its_manifest_changes_nothing(spark, scratch, monkeypatch):
-    table = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id")
-    table.upsert(rows(spark, a="1", b="1"))
-    with monkeypatch.context() as broken:
-        broken.setattr(table, "_commit", lambda *_: (_ for _ in ()).throw(OSError("lost")))
-        with pytest.raises(OSError):
-            table.upsert(rows(spark, a="2"))
-    assert held(table) == {"a": "1", "b": "1"}
-    table.upsert(rows(spark, a="2"))
-    assert held(table) == {"a": "2", "b": "1"}
-
-
-def test_an_upsert_adds_a_part_and_leaves_the_others_alone(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id")
-    table.upsert(rows(spark, **{f"k{i}": "old" for i in range(100)}))
-    first = table.manifest().parts[0]
-    before = sorted(os.listdir(f"{scratch}/t/parts/{first}"))
-    table.upsert(rows(spark, k5="new"))
-    assert sorted(os.listdir(f"{scratch}/t/parts/{first}")) == before and len(table.manifest().parts) == 2
-    table.upsert(rows(spark))
-    assert len(table.manifest().parts) == 2
-
-
-def test_merging_parts_keeps_the_rows_and_removes_what_it_replaces(spark, scratch):
+    table.create_if_absent()
+    assert held(table.read()) == {}
+    table.write(rows(spark, **{f"k{i}": "old" for i in range(40)}), 1)
+    table.create_if_absent()
+    assert held(table.write(rows(spark, k1="new", k99="new"), 2)) == {"k1": "new", "k99": "new"}
+    table.write(rows(spark, k2="newer"), 7, removed=rows(spark, k3="", k1=""))
+    table.write(rows(spark), 8)
+    want = {f"k{i}": "old" for i in range(40)} | {"k2": "newer", "k99": "new"}
+    del want["k1"], want["k3"]
+    assert held(table.read()) == want and {r.id for r in table.removed().collect()} == {"k1", "k3"}
+    assert held(table.lookup(["k1", "k2", "k2", "K4", "k4", None, "none"])) == {"k2": "newer", "k4": "old"}
+    assert held(table.lookup([])) == held(table.lookup([None])) == {}
+    assert held(table.read(Span(2, 2))) == {"k1": "new", "k99": "new"}
+    assert table.read(Span(1, 2)).count() == 41
+
+
+def test_a_cycle_counts_once_its_marks_are_saved(spark, scratch):
+    table, marks = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id"), MarkTable(spark, f"{scratch}/marks")
+    save = lambda key=schemas.FILM_MARK: marks.append(spark.createDataFrame([(key, None)], "source_key string, high_water timestamp"))
+    state = lambda: held(table.read(marks.span()))
+    table.write(rows(spark, a="1", b="1"), marks.next_run_id())
+    save()
+    table.write(rows(spark, a="lost", c="lost"), marks.next_run_id())
+    assert state() == {"a": "1", "b": "1"}
+    table.write(rows(spark, a="2"), marks.next_run_id())  # the next attempt replaces what the first one left
+    save()
+    assert state() == {"a": "2", "b": "1"}
+    table.write(rows(spark, b="3"), marks.next_run_id())
+    save(schemas.FULL_BUILD_MARK)
+    assert state() == {"b": "3"} and marks.span() == Span(3, 3)
+
+
+def test_lookups_read_only_the_buckets_of_their_keys(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id")
-    for n in range(4):
-        table.upsert(rows(spark, a=str(n), **{f"k{n}": "x"}))
-    want = held(table)
-    assert not table.compact(most_parts=4) and table.compact(most_parts=3)
-    assert held(table) == want == {"a": "3", "k0": "x", "k1": "x", "k2": "x", "k3": "x"}
-    assert os.listdir(f"{scratch}/t/parts") == table.manifest().parts
+    table.write(rows(spark, **{f"k{i}": "x" for i in range(300)}), 1)
+    folders = {os.path.dirname(f) for f in table.held(["k5"]).inputFiles()}
+    scan = table.held(["k5"])._jdf.queryExecution().executedPlan().toString()
+    assert len(folders) > 30 and "PartitionFilters" in scan and "bucket" in scan.split("PartitionFilters")[1].split("]")[0]
 
 
 def test_terms_follow_the_latest_version_of_their_document(spark, scratch):
-    index = TermIndex(spark, f"{scratch}/terms", buckets=4)
+    index = TermIndex(spark, f"{scratch}/terms")
 
-    def write(**texts):
+    def write(cycle, removed=None, **texts):
         documents = spark.createDataFrame([(id,) for id in texts], "id string")
-        index.replace(documents, spark.createDataFrame(
-            [(id, "title", term, 1) for id, text in texts.items() for term in text.split()], index.schema))
+        index.write(documents, spark.createDataFrame(
+            [(id, "title", term, 1) for id, text in texts.items() for term in text.split()], schemas.TERMS), cycle, removed)
 
     terms = lambda frame: {(r.id, r.term) for r in frame.collect()}
-    write(a="war sea", b="war", c="sky")
-    write(b="sea", c="")
-    write(b="sea sky", d="war")
+    write(1, a="war sea", b="war", c="sky", e="war")
+    write(2, b="sea", c="")
+    write(4, b="sea sky", d="war", removed=rows(spark, e=""))
     want = {("a", "war"), ("a", "sea"), ("b", "sea"), ("b", "sky"), ("d", "war")}
-    for _ in range(2):
-        assert terms(index.read()) == want and index.read().count() == 5
-        assert terms(index.lookup(["war", "none", None])) == {("a", "war"), ("d", "war")}
-        assert index.compact(most_parts=2) or len(index.manifest().parts) == 1
-    write(a="")
+    assert terms(index.read()) == want and index.read().count() == 5
+    assert terms(index.lookup(["war", "none", None])) == {("a", "war"), ("d", "war")}
+    assert {r.id: r.length for r in index.lengths.read().collect()} == {"a": 2, "b": 2, "c": 0, "d": 1}
+    write(5, a="")
     assert terms(index.read()) == want - {("a", "war"), ("a", "sea")}
