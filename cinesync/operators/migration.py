@@ -8,11 +8,15 @@ with a row inserted before it, on any unique key is skipped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructType, TimestampType
 
 from cinesync.functions.timestamps import parse_date, parse_rating, parse_timestamp
+from cinesync.operators.components import connected_components
 
 ORDER = ["_file", "_row"]
 # The dump row as it was, as JSON, so that a rejected row can be mended and migrated again.
@@ -98,28 +102,34 @@ def insert_ignore_by_id(candidates: DataFrame, existing: DataFrame) -> DataFrame
     return first_in_order(fresh, "id")
 
 
+SECOND_KEY = ["film_work_id", "person_id", "role"]
+# Rounds that insert all rows which come first on both keys, before chains of shared keys are followed.
+ROUNDS = 3
+
+
 def insert_ignore_two_keys(candidates: DataFrame, existing: DataFrame, checkpoint=None) -> DataFrame:
     """Row-by-row insert-ignore for credits with two unique keys: ``id`` and
     (film_work_id, person_id, role) when role is not null.
 
     Rounds of: accept each undecided row that comes first on both of its keys (nothing
     before it can block it), then drop the undecided rows that share a key with an
-    accepted row. The earliest undecided row always comes first on both keys, so every
-    round accepts at least one row and the loop ends. ``checkpoint`` cuts the lineage of
+    accepted row. Few rows are left after some rounds, unless keys form long chains; these are
+    decided in order, one connected group of keys at a time. ``checkpoint`` cuts the lineage of
     each round (``DataFrame.checkpoint`` by default).
     """
     cut = checkpoint or (lambda d: d.checkpoint())
-    key = ["film_work_id", "person_id", "role"]
-    existing_keys = existing.where(F.col("role").isNotNull()).select(*key)
+    existing_keys = existing.where(F.col("role").isNotNull()).select(*SECOND_KEY)
     undecided = candidates.join(existing.select("id"), "id", "left_anti") \
-        .join(existing_keys, key, "left_anti")
+        .join(existing_keys, SECOND_KEY, "left_anti")
     undecided = cut(undecided)
     inserted = []
-    while not undecided.isEmpty():
+    for _ in range(ROUNDS):
+        if undecided.isEmpty():
+            break
         first_id = undecided.groupBy("id").agg(F.min(F.struct(*ORDER)).alias("_first"))
-        first_key = undecided.where(F.col("role").isNotNull()).groupBy(*key) \
+        first_key = undecided.where(F.col("role").isNotNull()).groupBy(*SECOND_KEY) \
             .agg(F.min(F.struct(*ORDER)).alias("_first_k"))
-        ranked = undecided.join(first_id, "id").join(first_key, key, "left")
+        ranked = undecided.join(first_id, "id").join(first_key, SECOND_KEY, "left")
         here = F.struct(*ORDER)
         wins = (here == F.col("_first")) & (F.col("role").isNull() | (here == F.col("_first_k")))
         ranked = cut(ranked.withColumn("_win", wins))
@@ -127,11 +137,42 @@ def insert_ignore_two_keys(candidates: DataFrame, existing: DataFrame, checkpoin
         inserted.append(won)
         rest = ranked.where(~F.col("_win")).drop("_first", "_first_k", "_win")
         rest = rest.join(won.select("id"), "id", "left_anti") \
-            .join(won.where(F.col("role").isNotNull()).select(*key), key, "left_anti")
+            .join(won.where(F.col("role").isNotNull()).select(*SECOND_KEY), SECOND_KEY, "left_anti")
         undecided = cut(rest)
+    if not undecided.isEmpty():
+        inserted.append(undecided.join(cut(first_of_chains(undecided)), ORDER, "left_semi"))
     if not inserted:
         return candidates.where(F.lit(False))
     out = inserted[0]
     for part in inserted[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def first_of_chains(rows: DataFrame) -> DataFrame:
+    """The place, as ORDER, of each row that insertion in order accepts.
+
+    Only rows that are connected by shared keys can block each other. Each such group passes through
+    one task in order, as keys alone; the task holds the keys accepted so far.
+    """
+    first, second = F.xxhash64(F.lit(1), "id"), F.when(F.col("role").isNotNull(), F.xxhash64(F.lit(2), *SECOND_KEY))
+    keyed = rows.select(*ORDER, "id", *SECOND_KEY, first.alias("node"), second.alias("other"))
+    groups = connected_components(keyed.select("node", "other"))
+    grouped = keyed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, ids, keys = None, set(), set()
+        for batch in batches:
+            accepted_rows = []
+            for at, (component, row_id, *key) in enumerate(zip(*[column.to_pylist() for column in batch.columns[len(ORDER):]])):
+                if component != current:
+                    current, ids, keys = component, set(), set()
+                key = tuple(key)
+                if row_id not in ids and (key[-1] is None or key not in keys):
+                    ids.add(row_id)
+                    keys.add(key)
+                    accepted_rows.append(at)
+            yield batch.select(ORDER).take(pa.array(accepted_rows, pa.int64()))
+
+    in_order = grouped.select(*ORDER, "component", "id", *SECOND_KEY).repartition("component").sortWithinPartitions("component", *ORDER)
+    return in_order.mapInArrow(insert, rows.select(*ORDER).schema)

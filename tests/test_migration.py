@@ -56,6 +56,17 @@ def test_two_keys_match_row_by_row_on_random_batches(spark):
         assert _run(spark, candidates, existing) == row_by_row(candidates, existing)
 
 
+def test_a_long_chain_of_shared_keys_takes_few_rounds(spark):
+    """Each row shares its id with the row before and its link with the row after."""
+    rows = [(f"c{(n + 1) // 2}", "p", f"f{n // 2}", "actor", None, "dump", n) for n in range(10_000)]
+    rounds = []
+    cut = lambda frame: rounds.append(1) or frame.checkpoint()
+    cand, exist = spark.createDataFrame(rows, CREDIT), spark.createDataFrame([("c0", "q", "f", "actor", None)], EXISTING)
+    out = mig.insert_ignore_two_keys(cand, exist, cut)
+    assert sorted(f"{r['id']}|{r['_row']}" for r in out.collect()) == row_by_row(rows, [("c0", "q", "f", "actor", None)])
+    assert len(rounds) < 20
+
+
 def test_timestamp_rule(spark):
     texts = ["2021-07-21 14:05:38.469042+00", "2021-07-21 14:05:38", "2021-07-21 14:05:38.5",
              "21.07.2021 14:05", "", "2021-02-30 00:00:00", "2021-07-21T14:05:38"]
