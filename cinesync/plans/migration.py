@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -182,24 +182,28 @@ def migrate(spark: SparkSession, dumps_root: str, targets: Targets, folder: str,
     for table in (targets.film_work, targets.person, targets.person_film_work):
         table.create_if_absent()
     existing_films, existing_people = targets.film_work.read(), targets.person.read()
-    films, people, credits = _typed_all(spark, dumps_root, existing_films, existing_people)
+    typed = dict(zip(schemas.DUMPS, _typed_all(spark, dumps_root, existing_films, existing_people)))
+    films, people, credits = typed.values()
+    inserted = {target: Observation() for target in schemas.DUMP_TARGET.values()}
+    counted = lambda target, rows: rows.observe(inserted[target], F.count(F.lit(1)).alias("rows"))
     staged = {
-        "film_work": materialise(spark, mig.insert_ignore_by_id(mig.accepted(films).drop("reasons"), existing_films)
-                                 .select([f.name for f in schemas.FILM_WORK.fields]), f"{folder}/staged/film_work"),
-        "person": materialise(spark, mig.insert_ignore_by_id(mig.accepted(people).drop("reasons"), existing_people)
-                              .select([f.name for f in schemas.PERSON.fields]), f"{folder}/staged/person"),
+        "film_work": materialise(spark, counted("film_work", mig.insert_ignore_by_id(
+            mig.accepted(films).drop("reasons"), existing_films).select(schemas.FILM_WORK.names)), f"{folder}/staged/film_work"),
+        "person": materialise(spark, counted("person", mig.insert_ignore_by_id(
+            mig.accepted(people).drop("reasons"), existing_people).select(schemas.PERSON.names)), f"{folder}/staged/person"),
         "person_film_work": materialise(
-            spark, mig.insert_ignore_two_keys(mig.accepted(credits).drop("reasons"), targets.person_film_work.read())
-            .select([f.name for f in schemas.PERSON_FILM_WORK.fields]), f"{folder}/staged/person_film_work"),
+            spark, counted("person_film_work", mig.insert_ignore_two_keys(
+                mig.accepted(credits).drop("reasons"), targets.person_film_work.read()).select(schemas.PERSON_FILM_WORK.names)),
+            f"{folder}/staged/person_film_work"),
     }
-    rejected = materialise(spark, _quarantine(films, people, credits), f"{folder}/quarantine")
+    # The rows are counted while they are written, not in passes of their own.
+    read = {dump: Observation() for dump in typed}
+    materialise(spark, _quarantine(*[rows.observe(read[dump], F.count(F.lit(1)).alias("rows"), F.count_if(F.size("reasons") > 0).alias("bad"))
+                                     for dump, rows in typed.items()]), f"{folder}/quarantine")
     counts = []
-    for dump, typed in (("film_seed", films), ("person_seed", people), ("credit_seed", credits)):
-        target = schemas.DUMP_TARGET[dump]
-        read = typed.count()
-        bad = rejected.where(F.col("table_name") == dump).count()
-        inserted = staged[target].count()
-        counts.append((target, read, bad, read - bad - inserted, inserted))
+    for dump, target in schemas.DUMP_TARGET.items():
+        rows, bad, new = read[dump].get["rows"], read[dump].get["bad"], inserted[target].get["rows"]
+        counts.append((target, rows, bad, rows - bad - new, new))
     if genre_tables:
         films_then = existing_films.select("id").unionByName(staged["film_work"].select("id"))
         genres, links = genre_tables.stage(spark, dumps_root, films_then, folder)

@@ -82,6 +82,11 @@ TERMS = StructType([StructField("id", S), StructField("field", S), StructField("
 RANKED_FIELDS = ["title", "description", "director", "actors_names", "writers_names"]
 # How many terms the ranked fields of a document hold together.
 TERM_COUNTS = StructType([StructField("id", S), StructField("length", LongType())])
+# The saved searches that each stored document matches.
+MATCHES = StructType([StructField("id", S), StructField("queries", ArrayType(LongType()))])
+# What the last mirror run found in the catalogue.
+CHECKSUMS = StructType([StructField("film_bucket", S), StructField("checksum", LongType()), StructField("n", LongType())])
+NAMES = StructType([StructField("row", S), StructField("name", S)])
 NESTED_FIELDS = ["id", "name"]
 
 # Names of the saved high-water marks, one per polled source table.
@@ -90,4 +95,6 @@ FILM_MARK, GENRE_MARK, PERSON_MARK = "max_fw_upd_at", "max_g_upd_at", "max_p_upd
 SEEDING_MARK = "seeding_since"
 # Saved by runs that wrote every document, and by those that kept the term index in step.
 FULL_BUILD_MARK, INDEXED_MARK = "full_build", "indexed"
+# Saved by runs that compared the documents with the whole catalogue.
+MIRROR_MARK = "mirrored"
 MARK_SOURCES = {FILM_MARK: "film_work", GENRE_MARK: "genre", PERSON_MARK: "person"}
