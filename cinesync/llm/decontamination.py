@@ -7,14 +7,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cinesync.llm.arrow import short_batches
 from cinesync.llm.word_index import WordIndex
+from cinesync.session import saved
 
-BENCHMARK_BYTES = 256 << 20
+# Every task holds the word windows of one part, about 100 bytes per word.
+PART_BYTES = 8 << 20
 INDEX_WORDS = 1 << 20
 # ASCII letters in lower case, digits, and bytes of other characters make words; the rest separates them.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -90,38 +92,63 @@ def search_words(codes: np.ndarray, starts: np.ndarray, phrases: Phrases) -> Ite
         yield n_words, spans.get(doc, []), items.get(doc, [])
 
 
-def benchmark_finder(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
-                     window: int = 13) -> Callable[[Column | str], Column]:
-    """Return a function of a text column that finds passages of ``benchmark`` in it.
-
-    Its result is a struct: ``n_words``, the merged ``spans`` of words inside any occurrence of
-    ``window`` consecutive benchmark words (start, end), and the sorted ids of the ``items``
-    found. An item with fewer words counts as one window. Null texts and texts without words
-    have no spans; items without words or without an id are never found.
-
-    The benchmark goes to every task, so its texts may hold 256 MB; a larger one has to be
-    searched in parts.
-    """
-    source = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text")).where(
-        "item is not null and text is not null")
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes of text; search it in parts of up to {BENCHMARK_BYTES}")
-    short_batches(benchmark.sparkSession)
-    phrases = phrases_of([(r.item, r.text) for r in source.distinct().collect()], window)
-    shared = benchmark.sparkSession.sparkContext.broadcast(phrases)
+def passage_finder(spark: SparkSession, items: list[tuple[int, str]], window: int) -> Callable[[str], Column]:
+    """A function of a text column that finds passages of ``items``; these go to every task."""
+    shared = spark.sparkContext.broadcast(phrases_of(items, window))
 
     @pandas_udf(HITS)
     def find(texts: pd.Series) -> pd.DataFrame:
-        rows = [(n, [{"start": a, "end": b} for a, b in spans], items)
-                for n, spans, items in search_texts(texts.tolist(), shared.value)]
+        rows = [(n, [{"start": a, "end": b} for a, b in spans], found)
+                for n, spans, found in search_texts(texts.tolist(), shared.value)]
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return find
 
 
+def merged_hits(one: Column, other: Column) -> Column:
+    """The hits of two searches of the same text, with spans that meet joined."""
+    spans = F.array_sort(F.concat(one["spans"], other["spans"]))
+
+    def join(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when((F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= span["start"]),
+                      F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return F.struct(one["n_words"].alias("n_words"), F.aggregate(spans, F.slice(spans, 1, 0), join).alias("spans"),
+                    F.array_sort(F.array_distinct(F.concat(one["items"], other["items"]))).alias("items"))
+
+
+def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", hits_col: str = "benchmark_hits",
+                        item_col: str = "item_id", item_text_col: str = "text", window: int = 13, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Add ``hits_col`` with the passages of ``benchmark`` in each text; a column of that name is replaced.
+
+    It is a struct: ``n_words``, the merged ``spans`` of words inside any occurrence of
+    ``window`` consecutive benchmark words (start, end), and the sorted ids of the ``items``
+    found. An item with fewer words counts as one window. Null texts and texts without words
+    have no spans; items without words or without an id are never found. Item ids are whole numbers.
+
+    The benchmark is searched in parts of about ``part_bytes`` of text, so it may have any size. One part
+    is enough for most; each further one reads and stores the documents once more.
+    """
+    spark = docs.sparkSession
+    short_batches(spark)
+    source = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(
+        "item is not null and text is not null").distinct()
+    parts = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    for part in range(parts):
+        items = source.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        found = passage_finder(spark, [(r.item, r.text) for r in items], window)(text_col)
+        if part:
+            docs = saved(docs, "benchmark-hits").withColumn("_more", found).withColumn(
+                hits_col, merged_hits(F.col(hits_col), F.col("_more"))).drop("_more")
+        else:
+            docs = docs.withColumn(hits_col, found)
+    return docs
+
+
 def hit_words(hits: Column) -> Column:
-    """The number of words inside the spans that ``benchmark_finder`` found."""
+    """The number of words inside the spans that were found."""
     return F.aggregate(hits["spans"], F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
 
 

@@ -9,6 +9,7 @@ text are left out.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -21,20 +22,25 @@ from pyspark.sql import functions as F
 
 from cinesync.llm.arrow import short_batches
 
+# The inside of a tag. A quoted value may hold anything; a quote elsewhere is a character like others.
+ATTRIBUTES = r"""((?:[^<>"'=]|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)"""
+HIDDEN = "script|style|title|textarea|noscript|template|iframe|svg"
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)([^<>]*)>|<[!?][^<>]*>", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN})\b{ATTRIBUTES}(?<=/)>|<({HIDDEN})\b.*?(?:</\2\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+){ATTRIBUTES}>|<[!?][^<>]*+>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 # Elements that stay inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo br big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id or role attributes, that mark what is no article text.
+# Elements, words in class, id or role attributes, and beginnings of such words that mark what is no article text.
 ASIDE = frozenset("nav aside footer form button select option menu dialog head".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-                        "cookies disclaimer footer menu nav navbar navigation newsletter notice notices popup promo "
+                        "cookies disclaimer footer header masthead menu nav navbar navigation newsletter notice notices popup promo "
                         "related share sharing sidebar signup social sponsor sponsored subscribe widget".split())
+ASIDE_STEMS = ("advert", "breadcrumb", "comment", "consent", "cookie", "disclaimer", "footer", "header", "masthead", "newsletter", "notice",
+               "popup", "sidebar", "sponsor", "subscri")
 ARTICLE = frozenset(["article", "main"])
 # Elements around the article; their names tell of the page's layout, such as "has-sidebar".
 FRAME = frozenset(["html", "body", *ARTICLE])
@@ -65,13 +71,18 @@ class Region(NamedTuple):
     certain: bool
 
 
+def against(words: set[str]) -> set[str]:
+    """Those of the names of an element that mark it as no article text."""
+    return {word for word in words if word in ASIDE_NAMES or word.startswith(ASIDE_STEMS)}
+
+
 def element_key(name: str, attributes: str, frame: bool) -> tuple[str, bool]:
     """The element with the names it goes by, and whether these mark it as no article text."""
     words = {w for m in NAMES.finditer(attributes) for w in WORD.findall("".join(filter(None, m.groups())).lower())} \
         if "=" in attributes else set()
     if frame:
-        words -= ASIDE_NAMES
-    return ".".join([name, *sorted(words)]), name in ASIDE or not words.isdisjoint(ASIDE_NAMES)
+        words -= against(words)
+    return ".".join([name, *sorted(words)]), name in ASIDE or bool(against(words))
 
 
 def pieces(html: str) -> list[Piece]:
@@ -83,33 +94,37 @@ def pieces(html: str) -> list[Piece]:
     mains: list[int] = []
     parts: list[tuple[str, str | None, int, int, bool, bool]] = []
     at, link = 0, False
+    unclosed: Counter[str] = Counter()
     for found in TAG.finditer(html):
         if found.start() > at:
             parts.append((stack[-1][1], html[at : found.start()], *stack[-1][2:], False, link))
         at = found.end()
-        name = (found[3] or found[1] or "!").lower()
+        name = (found[4] or found[2] or "!").lower()
         if name in INLINE:
             if name == "br":
                 parts.append(("br", " ", *stack[-1][2:], False, link))
             elif name == "a":
-                link = not found[2]
+                link = not found[3]
             continue
         link = False
-        if found[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+        if found[3]:
+            depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name) if unclosed[name] else 0
             parts.append((f"/{stack[depth][1] or name}", None, stack[depth or -1][2],
                           0 if name in ARTICLE else stack[depth][3], True, False))
             if depth:
+                unclosed.subtract(element[0] for element in stack[depth:])
                 del stack[depth:]
             continue
         # The names of an article inside another one do count: it may be a comment or a teaser.
-        frame = name in FRAME and not (name == "article" and any(s[0] == name for s in stack))
-        key, aside = element_key(name, found[4] or "", frame)
+        frame = name in FRAME and not (name == "article" and unclosed[name])
+        key, aside = element_key(name, found[5] or "", frame)
         if name == "p" and stack[-1][0] == "p":
             stack.pop()
+            unclosed["p"] -= 1
         region, article = stack[-1][2:]
-        parts.append((key, None, region, article, found[3] is not None, False))
-        if found[3] and name not in VOID:
+        parts.append((key, None, region, article, found[4] is not None, False))
+        if found[4] and name not in VOID:
+            unclosed[name] += 1
             if name == "main":
                 mains.append(region)
             if name in ARTICLE and not article:
@@ -162,7 +177,7 @@ def aside_regions(parts: list[tuple[str, str | None, int, int, bool, bool]], reg
 def default_share(key: str) -> float:
     """The share of an element that is article text, where no labelled page has it."""
     name, *words = key.lstrip("/").split(".")
-    return 0.02 if name in ASIDE or name in ARTICLE or not ASIDE_NAMES.isdisjoint(words) else 0.9
+    return 0.02 if name in ASIDE or name in ARTICLE or against(set(words)) else 0.9
 
 
 def bucket(element: str) -> int:

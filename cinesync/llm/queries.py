@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesync.llm.bpe import decode_ids, encode_documents
-from cinesync.llm.decontamination import benchmark_finder, hit_words, is_contaminated
+from cinesync.llm.decontamination import hit_words, is_contaminated, with_benchmark_hits
 from cinesync.llm.embedding_links import near_duplicate_vectors
 from cinesync.llm.html_text import extract_main_text
 from cinesync.llm.language import language_predictor
@@ -71,9 +71,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document consists of benchmark passages, and of which items."""
-    hits = F.col("hits")
+    hits = F.col("benchmark_hits")
     names = F.array_join(F.array_sort(F.transform(hits["items"], lambda i: i.cast("string"))), ",")
-    return table(spark, root, "documents").select("doc_id", benchmark_finder(table(spark, root, "benchmark"))("text").alias("hits")).select(
+    return with_benchmark_hits(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark")).select(
         "doc_id", hits["n_words"].alias("n_words"), hit_words(hits).alias("n_hit"), F.size(hits["items"]).cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), is_contaminated(hits).alias("contaminated"))
 

@@ -25,7 +25,7 @@ from cinesync.session import saved
 # ASCII letters in lower case, digits, and bytes of other characters make words; the rest separates them.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 QUERY_BYTES = 16 << 20
-SEGMENT_POSTINGS = 4_000_000
+SEGMENT_POSTINGS = 1_000_000
 FIRST_STEP = 64
 NO_ID = (1 << 63) - 1
 # Scores are whole numbers, so they are the same on every machine.
@@ -135,7 +135,7 @@ class Segment:
 
 
 def segments(batches: Iterator[pa.RecordBatch], total_docs: int, total_words: int) -> Iterator[Segment]:
-    """Join the batches of a task into segments of a few million word counts."""
+    """Join the batches of a task into segments of about a million word counts."""
     held: list[pa.RecordBatch] = []
 
     def joined() -> Segment:

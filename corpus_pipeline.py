@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesync.llm.bpe import encode_documents
-from cinesync.llm.decontamination import benchmark_finder, is_contaminated
+from cinesync.llm.decontamination import is_contaminated, with_benchmark_hits
 from cinesync.llm.language import language_predictor
 from cinesync.llm.quality import with_quality
 from cinesync.llm.queries import document_site, table, tokenizer_path
@@ -35,7 +35,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that benchmark passages do not make up a twentieth of."""
-    return docs.where(~is_contaminated(benchmark_finder(table(spark, sf_dir, "benchmark"))("text")))
+    found = with_benchmark_hits(docs, table(spark, sf_dir, "benchmark"))
+    return found.where(~is_contaminated(F.col("benchmark_hits"))).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from base64 import b32encode
 from collections import Counter, defaultdict
 from itertools import product
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinesync.llm import chat
 from cinesync.llm.embedding_links import near_duplicate_vectors
-from cinesync.llm.html_text import extract_main_text, main_text
+from cinesync.llm.html_text import TAG_COST, extract_main_text, main_text, pieces
 from cinesync.llm.sharding import shard_documents
 from cinesync.llm.warc import page_of, read_archives, sha1_base32, write_archives
 from tests.llm.conftest import sentence
@@ -71,6 +73,37 @@ def test_rare_elements_of_marked_pages_count_among_thousands_of_others(spark):
     assert got[3] == sentence(40, 2)
 
 
+@pytest.mark.parametrize(("inner", "text"), [
+    ('<p>A<svg class="i"/> b</p><p>c</p>', "A b\n\nc"), ('<p>A</p><svg class="i"><text>no</text></svg><p>c</p>', "A\n\nc"),
+    ('<p title="a > b">Hello</p>', "Hello"), ("<p data-x='<b>' title=it's>Hello isn't</p>", "Hello isn't"), ('<p>5" = 4 > 3</p>', '5" = 4 > 3'),
+    ('<div class="header"><p>no</p></div><p>c</p>', "c"), ('<p>c</p><div class="cookiebar">no</div>', "c"),
+    ('<p>c</p><ul class="commentlist"><li>no</li></ul>', "c"), ('<header class="entry"><h1>Title</h1></header><p>c</p>', "Title\n\nc")])
+def test_markup_and_asides_inside_an_article_are_left_out(inner, text):
+    body = sentence(30, 7)
+    assert main_text(f"<html><body><article>{inner}<p>{body}</p></article></body></html>", {}) == f"{text}\n\n{body}"
+
+
+@pytest.mark.parametrize("part", ["<div>", "</span></td>", "<", "<a", "<a ='", '<a ="', "<!--", "<svg ", "<p>x</i", "a=\"'<b "])
+def test_time_grows_with_the_length_of_a_page(part):
+    for page in (part * 40_000, "<" + part[1:] * 40_000, "<div>" * 20_000 + part * 20_000 + "</b-x>" * 20_000 + ">"):
+        start = perf_counter()
+        main_text(page, {})
+        assert perf_counter() - start < 3
+
+
+def test_the_scan_finds_the_best_of_all_stretches():
+    chance = random.Random(5)
+    shares = {"p": 0.9, "<p": 0.9, "div": 0.2, "<div": 0.6, "/div": 0.5, "</div": 0.6, "</p": 0.9, "td": 0.7, "<td": 0.8, "</td": 0.8}
+    for _ in range(200):
+        names = chance.choices(["p", "div", "td"], k=8)
+        page = "".join(f"<{n}>{sentence(chance.randint(0, 12), chance.random())}</{n}>" for n in names)
+        parts = pieces(page)
+        scores = [len(p.text.split()) * shares[p.element] ** 2 if p.text is not None else
+                  -0.001 - TAG_COST * (1 - shares["<" + p.element]) ** 2 for p in parts]
+        a, b = max(((a, b) for a in range(len(parts)) for b in range(a, len(parts) + 1)), key=lambda s: (round(sum(scores[slice(*s)]), 9), -s[0], -s[1]))
+        assert main_text(page, shares) == "\n\n".join(p.text for p in parts[a:b] if p.text)
+
+
 @pytest.mark.parametrize("segment_bytes", [300, 64 << 10])
 def test_archives_give_back_every_payload(spark, scratch, segment_bytes):
     odd = "WARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n" * 30

@@ -13,8 +13,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cinesync.llm.bpe import ChunkEncoder, decode_ids, encode_documents, read_tokenizer, vocabulary
-from cinesync.llm.components import connected_components
-from cinesync.llm.decontamination import benchmark_finder, hit_words, is_contaminated, phrases_of, search_texts
+from cinesync.operators.components import connected_components
+from cinesync.llm.decontamination import hit_words, is_contaminated, phrases_of, search_texts, with_benchmark_hits
 from cinesync.llm.language import UNDETERMINED, language_predictor, training_rows
 from cinesync.llm.quality import with_quality
 from cinesync.llm.simhash import covering_masks, fingerprint_links, keep_one_of_each, near_duplicates, signed
@@ -155,18 +155,19 @@ def test_phrase_search_equals_a_scan_of_every_position():
         assert got == [plain_hits(t, items, 4) for t in texts]
 
 
-def test_benchmark_passages_in_documents(spark, documents, texts, no_documents):
-    items = [(1, sentence(120, 1)[50:200]), (2, None), (None, "the the"), (3, "!!!"), (4, sentence(1, 5)), (4, sentence(1, 5))]
+@pytest.mark.parametrize("part_bytes", [8 << 20, 300])
+def test_benchmark_passages_in_documents(spark, documents, texts, no_documents, part_bytes):
+    items = [(1, sentence(120, 1)[50:200]), (2, None), (None, "the the"), (3, "!!!"), (4, sentence(1, 5)), (4, sentence(1, 5)),
+             *[(10 + n, " ".join(sentence(120, 1).split()[5 * n : 5 * n + 20])) for n in range(20)]]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    hits = F.col("h")
-    got = documents.select("doc_id", benchmark_finder(benchmark)("text").alias("h")).select(
+    hits = F.col("benchmark_hits")
+    got = with_benchmark_hits(documents, benchmark, part_bytes=part_bytes).select(
         "doc_id", hits["n_words"], hit_words(hits), hits["items"], is_contaminated(hits)).collect()
     usable = [(i, t) for i, t in items if i is not None]
     plain = [(i, *plain_hits(t, usable, 13)) for i, t in texts]
     assert sorted(map(repr, map(tuple, got))) == sorted(repr((i, n, h, f, h > 0 and 20 * h >= n)) for i, n, h, f in plain)
-    assert no_documents.select(benchmark_finder(benchmark)("text")).count() == 0
-    nothing = benchmark_finder(benchmark.limit(0))("text")
-    assert documents.where(is_contaminated(nothing)).count() == 0
+    assert with_benchmark_hits(no_documents, benchmark).count() == 0
+    assert with_benchmark_hits(documents, benchmark.limit(0)).where(is_contaminated(hits)).count() == 0
 
 
 def test_languages_of_held_out_documents(spark, sf001):
