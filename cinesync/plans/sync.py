@@ -22,24 +22,26 @@ from cinesync.operators import documents, payloads, text
 from cinesync.operators.marks import resolved_marks
 from cinesync.plans.common import materialise, work_dir
 from cinesync.plans.documents import FILM_FEED_MARK, document_table
-from cinesync.sources.catalogue import Catalogue, read_catalogue, read_table, table_path
+from cinesync.sources.catalogue import Catalogue, arrange_catalogue, read_catalogue, read_table, table_path
 from cinesync.sources.tables import KeyedTable, MarkTable, Span, TermIndex, path_exists
 
 FEEDS = {"film": schemas.FILM_MARK, "genre": schemas.GENRE_MARK, "person": schemas.PERSON_MARK}
 _SOURCE = {"film": "film_work", "genre": "genre", "person": "person"}
 
 
-def _window(df: DataFrame, old, upper) -> DataFrame:
+def _window(df: DataFrame, old, upper=None) -> DataFrame:
     """Rows with old < updated_at <= upper; a source without a saved mark has no changed rows."""
-    if old is None or upper is None:
+    if old is None:
         return df.where(F.lit(False))
-    return df.where((F.col("updated_at") > utc(old)) & (F.col("updated_at") <= utc(upper)))
+    after = df.where(F.col("updated_at") > utc(old))
+    return after if upper is None else after.where(F.col("updated_at") <= utc(upper))
 
 
-def _uppers(cat: Catalogue) -> dict[str, object]:
+def _uppers(cat: Catalogue, saved: dict[str, dt.datetime | None]) -> dict[str, dt.datetime | None]:
+    """The newest stamp after each saved mark; none where nothing changed since."""
     tables = cat.tables()
-    parts = [tables[_SOURCE[feed]].agg(F.max("updated_at").alias("upper")).withColumn("feed", F.lit(feed))
-             for feed in FEEDS]
+    parts = [_window(tables[_SOURCE[feed]], saved[mark]).agg(F.max("updated_at").alias("upper")).withColumn("feed", F.lit(feed))
+             for feed, mark in FEEDS.items()]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()
     return {r["feed"]: as_utc(r["upper"]) for r in rows}
 
@@ -74,16 +76,16 @@ def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable
     ``load_metrics`` and ``high_water`` report it; a service starts them (``start_marks``).
     """
     saved, cycle = resolved_marks(marks.read()), marks.next_run_id()
-    uppers = _uppers(cat)
-    ids = None
+    uppers = _uppers(cat, saved)
+    ids = spark.createDataFrame([], "id string")
     for feed in feeds:
-        part = touched_film_ids(cat, feed, saved[FEEDS[feed]], uppers[feed])
-        ids = part if ids is None else ids.unionByName(part)
+        if uppers[feed] is not None:  # else no link needs to be read for this feed
+            ids = ids.unionByName(touched_film_ids(cat, feed, saved[FEEDS[feed]], uppers[feed]))
     film_ids = materialise(spark, ids.distinct(), f"{docs.path}-touched")
     written = docs.empty()
     # An earlier attempt at this cycle may have left documents, which have to go.
     if not film_ids.isEmpty() or cycle in docs.cycles():
-        written = docs.write(documents.build_documents(cat, film_ids), cycle)
+        written = docs.write(documents.build_documents(cat.of_films(film_ids), film_ids), cycle)
         if index:
             index_terms(index, written, cycle)
     new_marks = [(schemas.INDEXED_MARK, None)] if index else []
@@ -122,14 +124,29 @@ def sync_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     return _sync_job(spark, root, out, ("film", "genre", "person"), "sync_cycle")
 
 
-def ensure_catalogue(spark: SparkSession, root: str) -> list[str]:
-    """Create each missing catalogue table as an empty typed table; returns those created."""
+def arranged_sync_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``sync_cycle`` over a copy of the catalogue that is arranged by time stamp and film."""
+    folder = work_dir(spark, out, "arranged_sync_cycle")
+    arrange_catalogue(read_catalogue(spark, root), f"{folder}/catalogue")
+    marks = MarkTable(spark, f"{folder}/sync_marks", read_table(spark, root, "sync_marks"))
+    return sync(spark, read_catalogue(spark, f"{folder}/catalogue"), document_table(spark, folder), marks)
+
+
+def ensure_catalogue(spark: SparkSession, root: str, database: str | None = None) -> list[str]:
+    """Create each missing catalogue table as an empty typed table; returns those created.
+
+    With ``database`` the tables are also registered there, unless it has tables of these names, so
+    that SQL finds them.
+    """
     created = []
     for name, schema in schemas.CATALOGUE.items():
         path = table_path(root, name)
         if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
             created.append(name)
+        if database:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{path}'")
     return created
 
 
