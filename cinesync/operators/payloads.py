@@ -105,7 +105,9 @@ def _types_fit() -> Column:
 
 def typed_documents(df: DataFrame) -> DataFrame:
     """Add the ten typed document fields parsed from ``body`` and ``fits``: the body is a
-    strict-schema object whose present fields all have the right JSON types."""
+    strict-schema object whose present fields all have the right JSON types. Of a repeated key
+    the last value counts, so the session is set to parse such objects."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     body = F.col("body")
     allowed = F.array(*[F.lit(f) for f in schemas.DOCUMENT_FIELDS])
     nested_allowed = F.array(*[F.lit(f) for f in schemas.NESTED_FIELDS])

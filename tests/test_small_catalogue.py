@@ -153,6 +153,29 @@ def test_marks_and_loads_follow_the_latest_run(spark, root):
     assert found(changes.load_metrics(spark, root)) == [("film", 1, 1), ("genre", 1, 2), ("person", 0, 0)]
 
 
+def test_marks_survive_a_round_trip_through_seconds(spark, root):
+    seconds = lambda t: int(t.timestamp())
+    got = [(r.source_key, r.run_id, r.epoch_seconds, as_utc(r.back)) for r in changes.epoch_round_trip(spark, root).collect()]
+    assert sorted(got) == sorted((key, run, seconds(mark), mark) for key, mark, run in TABLES["sync_marks"])
+
+
+def test_films_changed_since_a_look_back(spark, root):
+    assert [(r.id, r.replay) for r in changes.film_feed_lookback(spark, root).collect()] == [("f1", False)]
+    longer = changes.film_feed_lookback(spark, root, dt.timedelta(days=40))
+    assert {r.id: r.replay for r in longer.collect()} == {"f1": False, "f3": True}
+
+
+def test_term_counts_are_those_of_the_term_table(spark, root):
+    held = {}
+    for _, field, term, occurrences in found(text.film_term_table(spark, root)):
+        films, total = held.get((field, term), (0, 0))
+        held[field, term] = films + 1, total + occurrences
+    assert {(f, t): (n, o) for f, t, n, o in found(text.term_document_frequency(spark, root))} == held
+    assert {r[0]: r[1] for r in found(text.approx_term_document_frequency(spark, root))}["war"] == 1
+    estimates = dict(found(text.approx_distinct_terms(spark, root)))
+    assert estimates["title"] == len({t for f, t in held if f == "title"}) and estimates["all"] == len({t for _, t in held})
+
+
 def test_one_film_is_stamped_and_found_by_its_key(spark, root, scratch):
     assert found(changes.update_where(spark, root, out=scratch)) == [(1,)]
     stamps = {r.id: r.updated_at and as_utc(r.updated_at) for r in spark.read.parquet(f"{scratch}/film_work.parquet").collect()}

@@ -33,9 +33,11 @@ def test_schema_check_flags_unknown_fields_and_malformed(spark):
     rows = [("a", '{"id": "a", "extra": 1, "actors": [{"id": "x", "name": "n", "age": 3}]}'),
             ("b", '{"id": "b", "title": '),
             ("c", '{"id": "c", "imdb_rating": "8.6"}'),
-            ("d", '{"id": "d", "imdb_rating": 8.6, "genre": ["Drama"]}')]
+            ("d", '{"id": "d", "imdb_rating": 8.6, "genre": ["Drama"]}'),
+            ("e", '{"id": "x", "id": "e", "actors": [{"id": "p", "name": "a", "name": "b"}]}')]
     df = spark.createDataFrame(rows, "doc_id string, body string")
     problems = {(r["doc_id"], r["problem"]) for r in payloads.schema_problems(df).collect()}
     assert problems == {("a", "unknown_field:extra"), ("a", "unknown_field:actors.age"), ("b", "malformed")}
-    fits = {r["doc_id"]: r["fits"] for r in payloads.typed_documents(df).collect()}
-    assert fits == {"a": False, "b": False, "c": False, "d": True}
+    typed = {r["doc_id"]: r for r in payloads.typed_documents(df).collect()}
+    assert {i: r["fits"] for i, r in typed.items()} == {"a": False, "b": False, "c": False, "d": True, "e": True}
+    assert typed["e"]["id"] == "e" and [tuple(a) for a in typed["e"]["actors"]] == [("p", "b")]
