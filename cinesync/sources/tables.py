@@ -17,8 +17,9 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from cinesync import schemas
 
 CYCLE, BUCKET, REMOVED = "cycle", "bucket", "removed"
-# Lookups read the buckets of their keys. A table keeps this number for good.
-BUCKETS = 64
+# The setting that says how many buckets tables have, and its default. Lookups read the buckets of their
+# keys, so large tables need thousands. It has to stay as it is once tables are written.
+BUCKETS_SETTING, BUCKETS = "spark.cinesync.buckets", 16
 
 
 class Span(NamedTuple):
@@ -47,6 +48,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, bucket_by: str | None = None):
         self.spark, self.path, self.schema, self.key, self.bucket_by = spark, path.rstrip("/"), schema, key, bucket_by or key
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
         self._stored = StructType([*schema.fields, StructField(REMOVED, BooleanType()), StructField(CYCLE, LongType()),
                                    StructField(BUCKET, IntegerType())])
 
@@ -81,7 +83,7 @@ class KeyedTable:
         return self._rows([cycle]).where(~F.col(REMOVED)).select(self.schema.names)
 
     def _bucket(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
 
     def _rows(self, cycles: list[int]) -> DataFrame:
         paths = [f"{self.path}/cycle={n}" for n in cycles]

@@ -7,6 +7,7 @@ import os
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cinesync import schemas
+from cinesync.sources import tables
 from cinesync.sources.tables import KeyedTable, MarkTable, Span, TermIndex
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("value", StringType())])
@@ -56,7 +57,8 @@ def test_a_cycle_counts_once_its_marks_are_saved(spark, scratch):
     assert state() == {"b": "3"} and marks.span() == Span(3, 3)
 
 
-def test_lookups_read_only_the_buckets_of_their_keys(spark, scratch):
+def test_lookups_read_only_the_buckets_of_their_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKETS", 50)
     table = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id")
     table.write(rows(spark, **{f"k{i}": "x" for i in range(300)}), 1)
     folders = {os.path.dirname(f) for f in table.held(["k5"]).inputFiles()}
