@@ -22,7 +22,11 @@ def normalise(records: DataFrame) -> DataFrame:
 
 def changed_entities(records: DataFrame) -> DataFrame:
     """(entity, id, updated_at, changes): the newest stamp and the distinct changes of each changed row."""
-    distinct = normalise(records).dropDuplicates(["change_id"])
+    return summed_changes(normalise(records).dropDuplicates(["change_id"]))
+
+
+def summed_changes(distinct: DataFrame) -> DataFrame:
+    """``changed_entities`` of normalised records that hold each change once."""
     return distinct.groupBy("entity", "id").agg(F.max("updated_at").alias("updated_at"), F.count("*").alias("changes"))
 
 

@@ -20,7 +20,7 @@ from cinesync.plans.common import complete, materialise, work_dir
 from cinesync.plans.documents import document_table
 from cinesync.session import shared_dir
 from cinesync.sources.catalogue import read_catalogue, table_path
-from cinesync.sources.tables import KeyedTable, path_exists
+from cinesync.sources.tables import path_exists
 
 TRIGGER_SECONDS = 10
 LATE = "change_id long, entity string, id string, updated_at timestamp, logged_at timestamp, mark_at_arrival timestamp"
@@ -101,24 +101,27 @@ def affected_films_job(spark: SparkSession, root: str, log_path: str, folder: st
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per film: newest touching change stamp and the number of distinct touching changes.
 
-    The totals are kept in the streaming state. Each batch writes those that it changed to a folder of
-    its own, which a replay replaces; the newest total of each film is the result. Links are those
-    that the catalogue holds when the job starts.
+    Each batch first sums up the new changes of every row and then follows its links once, so many changes
+    of a genre cost no more than one. What it adds to the films goes to a folder of its own, which a
+    replay replaces; the sums over all batches are the result. Links are those that the catalogue
+    holds when the job starts.
     """
-    table = KeyedTable(spark, f"{folder}/affected", AFFECTED, "id")
-    table.create_if_absent()
     links = materialise(spark, change_log.film_links(read_catalogue(spark, root)), f"{folder}/links")
-    changes = change_log.normalise(distinct_changes(change_stream(spark, log_path, max_files_per_trigger), watermark))
-    totals = changes.join(links, ["entity", "id"]).groupBy("film_id").agg(
-        F.max("updated_at").alias("latest_change"), F.count(F.lit(1)).alias("changes")).withColumnRenamed("film_id", "id")
+    out = f"{folder}/affected"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id + 1)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Read back, so that adaptive execution, which streams lack, splits the links of a common genre.
+        changed = materialise(spark, change_log.summed_changes(batch), f"{folder}/changed")
+        touched = links.join(changed, ["entity", "id"]).groupBy("film_id").agg(F.max("updated_at").alias("latest_change"), F.sum("changes").alias("changes"))
+        touched.withColumnRenamed("film_id", "id").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(publish) \
-        .option("checkpointLocation", f"{folder}/_checkpoint_affected")
+    changes = change_log.normalise(distinct_changes(change_stream(spark, log_path, max_files_per_trigger), watermark))
+    writer = changes.writeStream.foreachBatch(add).option("checkpointLocation", f"{folder}/_checkpoint_affected")
     _run(writer, trigger_seconds)
-    return table.read()
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], AFFECTED)
+    added = spark.read.schema(AFFECTED).parquet(out)
+    return added.groupBy("id").agg(F.max("latest_change").alias("latest_change"), F.sum("changes").alias("changes"))
 
 
 def continuous_sync_job(spark: SparkSession, root: str, log_path: str, folder: str,

@@ -53,6 +53,19 @@ def test_affected_films_resume_without_double_counting(spark, sf001, scratch):
     assert as_sorted(resumed) == as_sorted(expected)
 
 
+def test_links_of_a_genre_are_followed_once_for_all_its_changes(spark, scratch):
+    rows = {"film_work": [("f1",), ("f2",)], "genre_film_work": [("l1", "g", "f1"), ("l2", "g", "f2")]}
+    columns = {"film_work": "id string", "genre_film_work": "id string, genre_id string, film_work_id string"}
+    for name, schema in schemas.CATALOGUE.items():
+        table = spark.createDataFrame(rows.get(name, []), columns.get(name, schema))
+        table.write.parquet(f"{scratch}/catalogue/{name}.parquet")
+    records = [(n, "Genre", "g", NOW, NOW) for n in range(50)] + [(7, "genre", "g", NOW, NOW)]
+    spark.createDataFrame(records, schemas.CHANGE_LOG).write.parquet(f"{scratch}/log")
+    found = streaming.affected_films_job(spark, f"{scratch}/catalogue", f"{scratch}/log", f"{scratch}/state")
+    assert sorted((r.id, r.changes) for r in found.collect()) == [("f1", 50), ("f2", 50)]
+    assert spark.read.parquet(f"{scratch}/state/changed").count() == 1
+
+
 def test_dedup_and_high_water_over_the_whole_log(spark, sf001, scratch):
     deduped = streaming.streaming_change_dedup(spark, sf001, out=scratch)
     log = read_table(spark, sf001, "change_log")
