@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from cinesync.functions.text import analyse_tokens, explode_tokens
 from cinesync.operators import payloads
+from cinesync.operators import text as analysis
 from cinesync.plans import text
+from tests.conftest import as_sorted
 
 
 def test_tokens_and_term_table_agree(spark, sf001):
@@ -15,6 +20,22 @@ def test_tokens_and_term_table_agree(spark, sf001):
     assert vocab.count() == vocab.select("token").distinct().count()
 
 
+def test_terms_are_counted_without_a_shuffle(spark):
+    rows = [(1, ["The robot's Robots", None, "и Роботы"]), (2, []), (3, None), (4, ["the", "ships ship"])]
+    texts = spark.createDataFrame(rows, "id long, texts array<string>")
+    counted = analysis.exploded_terms(analysis.counted_terms(texts))
+    tokens = explode_tokens(texts.select("id", F.explode("texts").alias("text")), "text", ["id"])
+    expected = analyse_tokens(tokens).groupBy("id", "term").agg(F.count("*").alias("occurrences"))
+    assert as_sorted(counted.collect()) == as_sorted(expected.collect())
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_term_table_of_documents_agrees_with_that_of_their_tokens(spark, sf001):
+    expected = analysis.term_table(text.corpus_tokens(spark, sf001), ["id", "field"])
+    found = text.film_term_table(spark, sf001).select(expected.columns)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_film_search_needs_every_condition(spark, sf001):
     results = text.film_search(spark, sf001)
     by_text = {(r["query_id"], r["id"]) for r in text.text_match(spark, sf001).collect()}
