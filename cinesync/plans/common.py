@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinesync.session import new_work_dir
+from cinesync.session import COMPRESSION, new_work_dir
 
 
 def work_dir(spark: SparkSession, out: str | None, job: str) -> str:
@@ -15,7 +15,7 @@ def work_dir(spark: SparkSession, out: str | None, job: str) -> str:
 def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, so later steps reuse the rows instead of
     recomputing them, and the lineage ends at stable files."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**COMPRESSION).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
