@@ -22,6 +22,7 @@ from cinesync.operators import documents, payloads, text
 from cinesync.operators.marks import resolved_marks
 from cinesync.plans.common import materialise, work_dir
 from cinesync.plans.documents import FILM_FEED_MARK, document_table
+from cinesync.session import saved as saved_frame
 from cinesync.sources.catalogue import Catalogue, arrange_catalogue, read_catalogue, read_table, table_path
 from cinesync.sources.tables import KeyedTable, MarkTable, Span, TermIndex, path_exists
 
@@ -61,7 +62,8 @@ def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
 
 def index_terms(index: TermIndex, docs: DataFrame, cycle: int, removed: DataFrame | None = None) -> None:
     """Let the index hold the terms of ``docs`` as they are in ``cycle``."""
-    index.write(docs, text.term_table(text.corpus_tokens(docs), ["id", "field"]), cycle, removed)
+    counted = saved_frame(text.counted_terms(text.field_texts(docs)), "document-terms")
+    index.write(docs, text.exploded_terms(counted), cycle, removed, text.ranked_lengths(counted))
 
 
 def sync(spark: SparkSession, cat: Catalogue, docs: KeyedTable, marks: MarkTable,

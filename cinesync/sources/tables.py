@@ -139,11 +139,17 @@ class TermIndex:
         self.terms = KeyedTable(spark, f"{path}/terms", schemas.TERMS, "id", "term")
         self.lengths = KeyedTable(spark, f"{path}/lengths", schemas.TERM_COUNTS, "id")
 
-    def write(self, documents: DataFrame, terms: DataFrame, cycle: int, removed: DataFrame | None = None) -> None:
-        """Let ``terms`` be all that the index holds of the ``documents``, as of ``cycle``."""
+    def write(self, documents: DataFrame, terms: DataFrame, cycle: int, removed: DataFrame | None = None,
+              lengths: DataFrame | None = None) -> None:
+        """Let ``terms`` be all that the index holds of the ``documents``, as of ``cycle``.
+
+        ``lengths`` holds the number of ranked terms of every document; without it they are counted in the index.
+        """
         written = self.terms.write(terms, cycle)
-        ranked = written.where(F.col("field").isin(schemas.RANKED_FIELDS)).groupBy("id").agg(F.sum("occurrences").alias("length"))
-        self.lengths.write(documents.select("id").join(ranked, "id", "left").fillna(0, ["length"]), cycle, removed)
+        if lengths is None:
+            ranked = written.where(F.col("field").isin(schemas.RANKED_FIELDS)).groupBy("id").agg(F.sum("occurrences").alias("length"))
+            lengths = documents.select("id").join(ranked, "id", "left").fillna(0, ["length"])
+        self.lengths.write(lengths, cycle, removed)
 
     def read(self, span: Span = ALL_CYCLES) -> DataFrame:
         cycles = self.terms.cycles(span)
