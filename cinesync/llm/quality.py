@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cinesync.llm.arrow import short_batches
+from cinesync.operators.joins import broadcast_if_small
 from cinesync.session import saved
 
 # Classes of bytes: other, upper-case letter, lower-case letter, digit, space, line break, full stop, comma, not ASCII.
@@ -118,7 +119,8 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     weights = fit_evidence(docs, labels, id_col, text_col, label_col, sample_rows)
     own = evidence(weights, F.col(text_col))
     sites = site_posteriors(saved(docs.select(host.alias("host"), path.alias("path"), own.alias("evidence")), "quality"))
-    sites = sites.select(F.struct("host", "path").alias("site"), F.struct("*").alias("record"))
+    # Sites are few next to their documents, whose texts need not be shuffled for them.
+    sites = broadcast_if_small(saved(sites.select(F.struct("host", "path").alias("site"), F.struct("*").alias("record")), "quality"))
     quality = F.struct(
         F.col("evidence").alias("evidence"), F.col("record.host_posterior").alias("host_posterior"),
         F.col("record.path_posterior").alias("path_posterior"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinesync.llm.arrow import short_batches, utf8_lists
 from cinesync.operators.components import connected_components
+from cinesync.operators.joins import broadcast_if_small
 from cinesync.session import saved
 
 BITS = 64
@@ -124,10 +125,13 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     groups = saved(near_duplicates(docs.select(id_col, text_col), id_col, text_col, shingle_words, radius), "groups")
     own = F.col(f"`{id_col}`")
-    leaders = groups.where(own == F.col("component_id")).groupBy(id_col).agg(F.count("*").alias("rows"))
-    kept = docs.join(leaders.select(id_col), id_col, "left_semi").select(docs.columns)
+    leads = own == F.col("component_id")
+    ids = saved(groups.where(own.isNotNull()).groupBy(id_col).agg(F.count_if(leads).alias("rows")), "groups")
+    # Copies are fewer than the documents that stay, so texts are shuffled only where there are very many.
+    copies = broadcast_if_small(ids.where("rows = 0").select(id_col))
+    kept = docs.where(own.isNotNull()).join(copies, id_col, "left_anti").select(docs.columns)
     nameless = groups.where(own.isNull()).limit(1).count()
     if nameless:
         kept = kept.unionByName(docs.where(own.isNull()))
-    repeated = leaders.where("rows > 1").limit(1).count()
+    repeated = ids.where("rows > 1").limit(1).count()
     return kept.dropDuplicates([id_col, text_col]) if nameless or repeated else kept

@@ -235,3 +235,19 @@ def test_a_site_with_few_documents_stays_near_the_whole():
     table = SparkSession.getActiveSession().createDataFrame(rows, "host string, path string, evidence double")
     shift = {r.host: r["shift"] for r in site_posteriors(table).collect()}
     assert shift["bad"] < shift["new"] < 0 < shift["good"]
+
+
+def test_texts_stay_in_place_where_sites_and_copies_are_few(spark, capsys):
+    rows = [(n, " ".join(f"w{n % 30 * 100 + i}" for i in range(40)), "site", "en") for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)], "doc_id long, quality int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_of_each(docs)
+        for result in (kept, with_quality(docs, labels, F.col("source"), F.col("lang"))):
+            result.explain()
+            assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(30))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
