@@ -1,9 +1,9 @@
 """Fold films, genres and credits into extract rows and nested search documents.
 
 Each bridge is aggregated per film on its own before it meets the film table, so a film
-never expands to credits x genres rows. When only some films are needed, the bridges are
-semi-joined to those film ids first, so the aggregation touches only their links. Every
-step is a built-in expression: no Python UDF, no cartesian product.
+never expands to credits x genres rows. When only some films are needed, nearly all links of
+other films are left out first, so only the rest is shuffled. Every step is a built-in
+expression: no Python UDF, no cartesian product.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from cinesync.functions.documents import (
     people_with_role,
     sorted_credits,
 )
+from cinesync.operators.joins import split_by_keys
 from cinesync.sources.catalogue import Catalogue
 
 CREDIT_TYPE = "struct<person_id:string,person_name:string,person_role:string>"
@@ -29,20 +30,24 @@ def restrict(df: DataFrame, film_ids: DataFrame | None, column: str) -> DataFram
     if film_ids is None:
         return df
     ids = film_ids.select(F.col("id").alias(column))
-    return df.join(ids, column, "left_semi")
+    return near(df, film_ids, column).join(ids, column, "left_semi")
+
+
+def near(df: DataFrame, film_ids: DataFrame | None, column: str) -> DataFrame:
+    """The rows that ``restrict`` keeps and a few more, found without a shuffle."""
+    return df if film_ids is None else split_by_keys(df, column, film_ids, "id")[0]
 
 
 def genre_links(cat: Catalogue, film_ids: DataFrame | None = None) -> DataFrame:
-    """(film_work_id, genre_id, name) of every link whose genre exists."""
-    links = restrict(cat.genre_film_work.select("film_work_id", "genre_id"), film_ids, "film_work_id")
+    """(film_work_id, genre_id, name) of every link whose genre exists; with ``film_ids`` of these and a few other films."""
+    links = near(cat.genre_film_work.select("film_work_id", "genre_id"), film_ids, "film_work_id")
     genres = cat.genre.select(F.col("id").alias("genre_id"), "name")
     return links.join(genres, "genre_id")
 
 
 def credit_rows(cat: Catalogue, film_ids: DataFrame | None = None) -> DataFrame:
-    """(film_work_id, person_id, full_name, role) of every credit whose person exists."""
-    links = restrict(cat.person_film_work.select("film_work_id", "person_id", "role"),
-                     film_ids, "film_work_id")
+    """(film_work_id, person_id, full_name, role) of every credit whose person exists; ``film_ids`` as in ``genre_links``."""
+    links = near(cat.person_film_work.select("film_work_id", "person_id", "role"), film_ids, "film_work_id")
     people = cat.person.select(F.col("id").alias("person_id"), "full_name")
     return links.join(people, "person_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinesync import schemas
 from cinesync.operators import search
+from cinesync.operators.joins import broadcast_if_small
 from cinesync.plans.documents import document_table
 from cinesync.plans.sync import term_index
 from cinesync.session import saved
@@ -33,7 +34,9 @@ def search_stored(spark: SparkSession, state: str, requests: DataFrame, k: int =
     found = saved(search.film_search(requests, docs, held), "found-films")
     page = search.ranked(found, terms, held, k, index.lengths.read(span))
     totals = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("total"))
-    return page.join(totals, "query_id").join(docs, "id").select(
+    # A page is short, so the documents need not be shuffled to show it.
+    shown = broadcast_if_small(saved(page.join(totals, "query_id"), "result-pages"))
+    return docs.join(shown, "id").select(
         "query_id", "rank", "total", "id", "score", "title", "imdb_rating", "genre")
 
 

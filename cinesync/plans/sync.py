@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cinesync import schemas
 from cinesync.functions.timestamps import as_utc, utc
 from cinesync.operators import documents, payloads, text
+from cinesync.operators.joins import split_by_keys
 from cinesync.operators.marks import resolved_marks
 from cinesync.plans.common import materialise, work_dir
 from cinesync.plans.documents import FILM_FEED_MARK, document_table
@@ -56,7 +57,9 @@ def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
         ids = cat.genre_film_work.join(changed, "genre_id").select(F.col("film_work_id").alias("id"))
     else:
         changed = _window(cat.person, old, upper).select(F.col("id").alias("person_id"))
-        ids = cat.person_film_work.join(changed, "person_id").select(F.col("film_work_id").alias("id"))
+        # Few of all people change in a cycle, so most credits need not be shuffled to find theirs.
+        links, _ = split_by_keys(cat.person_film_work, "person_id", changed, "person_id")
+        ids = links.join(changed, "person_id").select(F.col("film_work_id").alias("id"))
     return ids.join(cat.film_work.select("id"), "id", "left_semi")
 
 
