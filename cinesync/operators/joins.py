@@ -32,3 +32,9 @@ def split_by_keys(df: DataFrame, column: str, keys: DataFrame, key: str) -> tupl
         .join(F.broadcast(bits), "_word", "left")
     possible = F.expr(f"coalesce(shiftright(_bits, {bit}) & 1L, 0L) = 1L")
     return marked.where(possible).select(df.columns), marked.where(~possible).select(df.columns)
+
+
+def without_keys(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is not among ``keys.key``; most of them are not shuffled for it."""
+    possible, others = split_by_keys(df, column, keys, key)
+    return possible.join(keys.select(F.col(key).alias(column)), column, "left_anti").unionByName(others)

@@ -51,8 +51,8 @@ def _uppers(cat: Catalogue, saved: dict[str, dt.datetime | None]) -> dict[str, d
 def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
     """Ids of existing films one feed selects in the window (old, upper]."""
     if feed == "film":
-        ids = _window(cat.film_work, old, upper).select("id")
-    elif feed == "genre":
+        return _window(cat.film_work, old, upper).where(F.col("id").isNotNull()).select("id")
+    if feed == "genre":
         changed = _window(cat.genre, old, upper).select(F.col("id").alias("genre_id"))
         ids = cat.genre_film_work.join(changed, "genre_id").select(F.col("film_work_id").alias("id"))
     else:
@@ -60,7 +60,7 @@ def touched_film_ids(cat: Catalogue, feed: str, old, upper) -> DataFrame:
         # Few of all people change in a cycle, so most credits need not be shuffled to find theirs.
         links, _ = split_by_keys(cat.person_film_work, "person_id", changed, "person_id")
         ids = links.join(changed, "person_id").select(F.col("film_work_id").alias("id"))
-    return ids.join(cat.film_work.select("id"), "id", "left_semi")
+    return documents.restrict(cat.film_work.select("id"), ids, "id")
 
 
 def index_terms(index: TermIndex, docs: DataFrame, cycle: int, removed: DataFrame | None = None) -> None:
@@ -179,13 +179,15 @@ def catch_up(index: TermIndex, docs: KeyedTable, marks: MarkTable) -> None:
 
 def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps_root: str | None = None,
                      interval_seconds: float = 10.0, cycles: int | None = None, start: dt.datetime | None = None,
-                     after_cycle: Callable[[DataFrame], None] | None = None, searchable: bool = False) -> None:
+                     after_cycle: Callable[[DataFrame], None] | None = None, searchable: bool = False,
+                     read: Callable[[SparkSession, str], Catalogue] = read_catalogue) -> None:
     """Run sync cycles as a service: prepare tables, seed an empty catalogue, then repeat
     a cycle ``interval_seconds`` after the previous one ends, resuming from saved marks.
 
     On the first start, genre and person changes count from ``start``, by default now.
     ``after_cycle`` gets the documents that a cycle wrote, once its marks are saved. A
-    ``searchable`` service keeps the term index of its documents in step with them.
+    ``searchable`` service keeps the term index of its documents in step with them. Every cycle reads
+    the catalogue anew with ``read``.
     """
     from cinesync.plans.migration import bootstrap_if_empty_job
 
@@ -201,7 +203,7 @@ def run_sync_service(spark: SparkSession, catalogue_root: str, state: str, dumps
         catch_up(index, docs, marks)
     done = 0
     while cycles is None or done < cycles:
-        written = sync(spark, read_catalogue(spark, catalogue_root), docs, marks, index=index)
+        written = sync(spark, read(spark, catalogue_root), docs, marks, index=index)
         if after_cycle:
             after_cycle(written)
         done += 1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from cinesync import schemas
+from cinesync.operators.joins import split_by_keys
 from cinesync.session import COMPRESSION
 
 CYCLE, BUCKET, REMOVED = "cycle", "bucket", "removed"
@@ -22,6 +23,9 @@ CYCLE, BUCKET, REMOVED = "cycle", "bucket", "removed"
 # keys, so large tables need thousands. It has to stay as it is once tables are written.
 BUCKETS_SETTING, BUCKETS = "spark.cinesync.buckets", 16
 
+# The cycle under which a table is created, which has no rows.
+CREATED = 0
+
 
 class Span(NamedTuple):
     """The cycles that count, from the latest full build to the latest saved cycle."""
@@ -66,7 +70,7 @@ class KeyedTable:
     def create_if_absent(self) -> None:
         """Create the empty table when it is missing; an existing table is never altered."""
         if not path_exists(self.spark, self.path):
-            self.write(self.empty(), 0)
+            self.write(self.empty(), CREATED)
 
     def write(self, rows: DataFrame, cycle: int, removed: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` replace those with the same keys as of ``cycle``, and drop the keys in ``removed``.
@@ -78,8 +82,8 @@ class KeyedTable:
         if removed is not None:
             placed = placed.unionByName(removed.select(self.key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
         placed = placed.where(F.col(self.key).isNotNull()).withColumn(BUCKET, self._bucket(F.col(self.bucket_by)))
-        # Rows of a bucket are put together, large buckets are split, and keys are in order for lookups.
-        (placed.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, self.bucket_by)
+        # Rows of a bucket are put together, large buckets are split, and keys are in order for lookups and compression.
+        (placed.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, self.bucket_by, self.key)
          .write.mode("overwrite").options(**COMPRESSION).partitionBy(BUCKET).parquet(f"{self.path}/cycle={cycle}"))
         return self._rows([cycle]).where(~F.col(REMOVED)).select(self.schema.names)
 
@@ -93,13 +97,16 @@ class KeyedTable:
     def newest(self, rows: DataFrame, span: Span = ALL_CYCLES) -> DataFrame:
         """Those ``rows``, with a key and a cycle, whose key this table did not write again later.
 
-        Only keys of cycles after the first can replace others, so a table that was built whole is not shuffled.
+        Only keys of cycles after the first can replace others, so a table that was built whole is not shuffled,
+        and of other tables only the rows whose key a later cycle may have written.
         """
-        later = self.cycles(span)[1:]
+        later = [cycle for cycle in self.cycles(span) if cycle != CREATED][1:]
         if not later:
             return rows
-        written = self._rows(later).groupBy(F.col(self.key).alias("_key")).agg(F.max(CYCLE).alias("_newest"))
-        return rows.join(written, (F.col(self.key) == F.col("_key")) & (F.col(CYCLE) < F.col("_newest")), "left_anti")
+        written = self._rows(later)
+        newest = written.groupBy(F.col(self.key).alias("_key")).agg(F.max(CYCLE).alias("_newest"))
+        possible, others = split_by_keys(rows, self.key, written, self.key)
+        return possible.join(newest, (F.col(self.key) == F.col("_key")) & (F.col(CYCLE) < F.col("_newest")), "left_anti").unionByName(others)
 
     def read(self, span: Span = ALL_CYCLES) -> DataFrame:
         """The newest row of each key."""

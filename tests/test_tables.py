@@ -41,6 +41,22 @@ def test_the_newest_row_of_each_key_counts(spark, scratch):
     assert table.read(Span(1, 2)).count() == 41
 
 
+def test_reading_shuffles_few_rows_that_no_later_cycle_wrote(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id")
+    table.create_if_absent()
+    table.write(spark.range(20_000).selectExpr("concat('k', id) id", "'old' value"), 1)
+    table.write(spark.range(100).selectExpr("concat('k', id) id", "'new' value"), 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = table.read()
+        assert list(held(found).values()).count("new") == 100 and found.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    leaves = found._jdf.queryExecution().executedPlan().finalPhysicalPlan().collectLeaves()
+    stages = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "ShuffleQueryStage"]
+    assert stages and sum(s.plan().metrics().apply("shuffleRecordsWritten").value() for s in stages) < 1000
+
+
 def test_a_cycle_counts_once_its_marks_are_saved(spark, scratch):
     table, marks = KeyedTable(spark, f"{scratch}/t", SCHEMA, "id"), MarkTable(spark, f"{scratch}/marks")
     save = lambda key=schemas.FILM_MARK: marks.append(spark.createDataFrame([(key, None)], "source_key string, high_water timestamp"))
