@@ -8,11 +8,14 @@ expression: no Python UDF, no cartesian product.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesync import schemas
 from cinesync.functions.documents import (
+    DOCUMENT_ROLES,
     credit_key,
     empty_if_null,
     names_with_role,
@@ -58,8 +61,12 @@ def collect_genres(links: DataFrame) -> DataFrame:
 
 
 def collect_credits(credits: DataFrame) -> DataFrame:
-    """(film_work_id, persons): distinct (id, name, role) triples sorted with null role last."""
-    return credits.groupBy("film_work_id").agg(
+    """(film_work_id, persons): distinct (id, name, role) triples sorted with null role last.
+
+    The credits of a film are put together before lists are built. They come by person, so lists built
+    earlier would hold about one credit each and take more room in the shuffle than the credits themselves.
+    """
+    return credits.repartition("film_work_id").groupBy("film_work_id").agg(
         sorted_credits(F.collect_set(credit_key(F.col("person_id"), F.col("full_name"), F.col("role"))))
         .alias("persons"))
 
@@ -113,7 +120,9 @@ def shape_documents(rows: DataFrame) -> DataFrame:
 def build_documents(cat: Catalogue, film_ids: DataFrame | None = None) -> DataFrame:
     """Complete documents of all films, or of the films whose id is in ``film_ids``."""
     films = restrict(cat.film_work, film_ids, "id")
-    return shape_documents(extract_rows(cat, films, film_ids))
+    # Documents show no other roles, so credits with these need not be shuffled.
+    shown = replace(cat, person_film_work=cat.person_film_work.where(F.col("role").isin(*DOCUMENT_ROLES)))
+    return shape_documents(extract_rows(shown, films, film_ids))
 
 
 def document_json(docs: DataFrame) -> "F.Column":
