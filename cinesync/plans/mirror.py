@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesync import schemas
-from cinesync.operators.documents import build_documents
+from cinesync.operators.documents import build_documents, restrict
 from cinesync.plans.common import materialise
 from cinesync.plans.documents import document_table
 from cinesync.sources.catalogue import Catalogue
@@ -90,7 +90,7 @@ def mirror_catalogue(spark: SparkSession, cat: Catalogue, state: str) -> DataFra
     names_found = materialise(spark, differences(current_names(cat), names.read(span), "row"), f"{work}/names")
     stored = docs.read(span)
     films = materialise(spark, films_to_compare(cat, stored, buckets_found, names_found), f"{work}/films")
-    found = materialise(spark, differences(build_documents(cat, films), stored.join(films, "id", "left_semi"), "id"),
+    found = materialise(spark, differences(build_documents(cat, films), restrict(stored, films, "id"), "id"),
                         f"{state}/changes/cycle={cycle}")
     for table, rows in ((docs, found), (names, names_found), (checksums, buckets_found)):
         store(table, rows, cycle)
